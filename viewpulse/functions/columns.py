@@ -43,43 +43,51 @@ def valid_domain(code: str | Column) -> Column:
     return col_of(code).rlike(DOMAIN_CODE_FULL_MATCH)
 
 
+def log_stamp(path: str | Column) -> Column:
+    """The ``YYYYMMDD-HHMMSS`` stamp of a log file path, or an empty string."""
+    return F.regexp_extract(col_of(path), r"projectviews-(\d{8}-\d{6})", 1)
+
+
+def date_from_stamp(stamp: str | Column) -> Column:
+    """UTC calendar date of a stamp; NULL when the stamp is not a real
+    date-time (for example day 32 or second 60)."""
+    st = col_of(stamp)
+    day = F.try_to_date(F.substring(st, 1, 8), "yyyyMMdd")
+    hh = F.substring(st, 10, 2).cast("int")
+    mi = F.substring(st, 12, 2).cast("int")
+    ss = F.substring(st, 14, 2).cast("int")
+    ok = (F.length(st) == 15) & (hh < 24) & (mi < 60) & (ss < 60)
+    return F.when(ok, day)
+
+
+def timestamp_from_stamp(stamp: str | Column) -> Column:
+    """Event hour of a stamp as a UTC instant.
+
+    Built from the zone-free date and the seconds of the day, so it does
+    not depend on the session time zone and needs no zone lookup per row.
+    """
+    st = col_of(stamp)
+    secs = (
+        F.unix_date(date_from_stamp(st)).cast("long") * 86400
+        + F.substring(st, 10, 2).cast("long") * 3600
+        + F.substring(st, 12, 2).cast("long") * 60
+        + F.substring(st, 14, 2).cast("long")
+    )
+    return F.timestamp_seconds(secs)
+
+
 def timestamp_from_path(path: str | Column) -> Column:
     """Event hour from a log file path, as a UTC timestamp.
 
     Takes the first ``projectviews-YYYYMMDD-HHMMSS`` in the path. The result
-    is NULL when the name does not match or is not a real date-time (for
-    example day 32 or second 60). It does not depend on the session time zone.
+    is NULL when the name does not match or is not a real date-time.
     """
-    p = col_of(path)
-    day = F.regexp_extract(p, LOG_TIME_PATTERN, 1)
-    tod = F.regexp_extract(p, LOG_TIME_PATTERN, 2)
-    sec = F.substring(tod, 5, 2).cast("int")
-    ts = F.try_make_timestamp(
-        F.substring(day, 1, 4).cast("int"),
-        F.substring(day, 5, 2).cast("int"),
-        F.substring(day, 7, 2).cast("int"),
-        F.substring(tod, 1, 2).cast("int"),
-        F.substring(tod, 3, 2).cast("int"),
-        sec,
-        F.lit("UTC"),
-    )
-    return F.when((F.length(day) == 8) & (F.length(tod) == 6) & (sec < 60), ts)
+    return timestamp_from_stamp(log_stamp(path))
 
 
 def date_from_path(path: str | Column) -> Column:
     """UTC calendar date of :func:`timestamp_from_path`."""
-    p = col_of(path)
-    day = F.regexp_extract(p, LOG_TIME_PATTERN, 1)
-    # The parts form a real date whenever the timestamp exists, and CASE WHEN
-    # evaluates make_date only then.
-    return F.when(
-        timestamp_from_path(p).isNotNull(),
-        F.make_date(
-            F.substring(day, 1, 4).cast("int"),
-            F.substring(day, 5, 2).cast("int"),
-            F.substring(day, 7, 2).cast("int"),
-        ),
-    )
+    return date_from_stamp(log_stamp(path))
 
 
 def monday_of(d: str | Column) -> Column:

@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewpulse.functions.columns import date_from_path, strict_long, timestamp_from_path, valid_domain
+from viewpulse.functions.columns import (
+    date_from_stamp, log_stamp, strict_long, timestamp_from_stamp, valid_domain,
+)
 
 # Lines starting with two double quotes are header or junk lines.
 JUNK_PREFIX = '""'
@@ -48,19 +50,20 @@ def parse_log_lines(
     every row.
     """
     toks = _tokens(value)
-    kept = bronze.select(toks.alias("_t"), F.col(path).alias("file_path"),
-                         *( [F.col(ingested).alias("_ingested_at")] if ingested else [] ))
-    kept = kept.filter(F.size("_t") == 4)
+    extra = [F.col(ingested).alias("_ingested_at")] if ingested else []
+    kept = bronze.select(
+        toks.alias("_t"), F.col(path).alias("file_path"), *extra, log_stamp(path).alias("_stamp")
+    ).filter(F.size("_t") == 4)
     cols = [
-        F.col("_t")[0].alias("domain_code"),
-        strict_long(F.col("_t")[2]).alias("count_views"),
+        F.get("_t", 0).alias("domain_code"),
+        strict_long(F.get("_t", 2)).alias("count_views"),
         F.col("file_path"),
     ]
     if ingested:
         cols.append(F.col("_ingested_at"))
     cols += [
-        timestamp_from_path("file_path").alias("event_timestamp"),
-        date_from_path("file_path").alias("event_date"),
+        timestamp_from_stamp("_stamp").alias("event_timestamp"),
+        date_from_stamp("_stamp").alias("event_date"),
         F.lit(run_id).alias("run_id"),
     ]
     return kept.select(*cols)
@@ -77,17 +80,18 @@ def strict_line_routing(
     line has a NULL reason, so counts by reason add up to the bronze rows.
     """
     toks = _tokens(value)
-    base = bronze.select(F.col(value).alias("value"), toks.alias("_t"), F.col(path).alias("file_path"))
+    base = bronze.select(
+        F.col(value).alias("value"), toks.alias("_t"), F.col(path).alias("file_path"),
+        log_stamp(path).alias("_stamp"),
+    )
     whole = F.size("_t") == 4
-    code = F.when(whole, F.col("_t")[0])
-    views = F.when(whole, strict_long(F.col("_t")[2]))
     parsed = base.select(
         "value",
-        code.alias("domain_code"),
-        views.alias("count_views"),
+        F.when(whole, F.get("_t", 0)).alias("domain_code"),
+        F.when(whole, strict_long(F.get("_t", 2))).alias("count_views"),
         "file_path",
-        timestamp_from_path("file_path").alias("event_timestamp"),
-        date_from_path("file_path").alias("event_date"),
+        timestamp_from_stamp("_stamp").alias("event_timestamp"),
+        date_from_stamp("_stamp").alias("event_date"),
         whole.alias("_whole"),
     )
     reason = (

@@ -30,9 +30,22 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def replace_table(
-    df: DataFrame, path: str, partition_by: Sequence[str] = (), fmt: str = "parquet"
+    df: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    fmt: str = "parquet",
+    cluster: bool = True,
 ) -> str:
-    """Create or replace a derived table at ``path``; returns the path."""
+    """Create or replace a derived table at ``path``; returns the path.
+
+    With ``partition_by`` and ``cluster`` the rows are first hash-partitioned
+    on the partition columns, so each table partition is written by one task
+    as one file instead of one small file per task. Gold tables hold one row
+    per entity and day, so a day is small; pass ``cluster=False`` for tables
+    whose partitions are too large for one task.
+    """
+    if partition_by and cluster:
+        df = df.repartition(*partition_by)
     writer = df.write.format(fmt).mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

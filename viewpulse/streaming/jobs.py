@@ -123,7 +123,9 @@ def quarantine_log_rows(spark: SparkSession, layout: Layout, run_id: str, max_fi
 
 
 def _dynamic_overwrite(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Replace only the event-date partitions present in ``df``; one file
+    per date, since a daily partition holds one row per domain."""
+    (df.repartition(DATE).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(DATE).parquet(path))
 
 
@@ -139,7 +141,7 @@ def _upsert_totals(spark: SparkSession, layout: Layout, table: str) -> Callable[
     def upsert(batch: DataFrame, batch_id: int) -> None:
         updates = batch.select(KEY, DATE, F.col(VALUE).cast("long").alias(VALUE))
         if not exists(spark, path):
-            updates.write.partitionBy(DATE).parquet(path)
+            updates.repartition(DATE).write.partitionBy(DATE).parquet(path)
             return
         dates = [r[0] for r in updates.select(DATE).distinct().collect()]
         if not dates:
@@ -147,7 +149,7 @@ def _upsert_totals(spark: SparkSession, layout: Layout, table: str) -> Callable[
         current = spark.read.parquet(path).where(F.col(DATE).isin(dates)).select(KEY, DATE, VALUE)
         kept = current.join(updates.select(KEY, DATE), [KEY, DATE], "left_anti")
         staged = layout.staging(table, f"{batch_id}-{uuid.uuid4().hex}")
-        kept.unionByName(updates).write.partitionBy(DATE).parquet(staged)
+        kept.unionByName(updates).repartition(DATE).write.partitionBy(DATE).parquet(staged)
         _dynamic_overwrite(spark.read.parquet(staged), path)
         remove_own(spark, staged)
 
@@ -192,7 +194,7 @@ def _add_partitions(spark: SparkSession, layout: Layout, table: str) -> Callable
             current.where(F.col(DATE).isin(todo)), delta.where(F.col(DATE).isin(todo))
         ).withColumn("_merge_batch", F.lit(batch_id).cast("long"))
         staged = layout.staging(table, f"{batch_id}-{uuid.uuid4().hex}")
-        merged.write.partitionBy(DATE).parquet(staged)
+        merged.repartition(DATE).write.partitionBy(DATE).parquet(staged)
         _dynamic_overwrite(spark.read.parquet(staged), path)
         remove_own(spark, staged)
 
@@ -204,7 +206,7 @@ def seed_daily(spark: SparkSession, layout: Layout, history: DataFrame, table: s
     path = layout.table(table)
     if not exists(spark, path):
         (history.select(KEY, DATE, VALUE).withColumn("_merge_batch", F.lit(-1).cast("long"))
-         .write.partitionBy(DATE).parquet(path))
+         .repartition(DATE).write.partitionBy(DATE).parquet(path))
     return path
 
 
