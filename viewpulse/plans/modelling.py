@@ -277,7 +277,7 @@ def churn_model_job(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
     evals = scored.select(F.lit("in_sample").alias("evaluation"), F.col("risk_score"), F.col("churn"))
     valid = scores.valid_scores(evals, keep=["evaluation"])
-    curve = scores.score_curve(valid, ["evaluation"])
+    curve = scores.score_curve(valid, ["evaluation"]).checkpoint(eager=True)
     thr = scores.best_f1_threshold(curve, evals, ["evaluation"])
     auc = scores.roc_auc(curve, ["evaluation"]).join(scores.average_precision(curve, ["evaluation"]), "evaluation")
     keep(spark, auc.join(thr, "evaluation"), f"{out}/evaluation")

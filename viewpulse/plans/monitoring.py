@@ -23,6 +23,14 @@ def _curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.score_curve(_valid(spark, data_dir))
 
 
+def shared_curve(valid: DataFrame) -> DataFrame:
+    """The curve table computed once and stored in the checkpoint folder,
+    for jobs that read it several times (thresholds, confusion, scorecard).
+    Reliable checkpoints survive lost executors; the curve has one row per
+    version and distinct score."""
+    return scores.score_curve(valid).checkpoint(eager=True)
+
+
 def valid_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Published predictions with a known outcome and a score in [0, 1]."""
     return _valid(spark, data_dir)
@@ -51,20 +59,20 @@ def average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_f1_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggested threshold: one distinct score below the best-F1 score."""
     log = prediction_log(spark, data_dir)
-    return scores.best_f1_threshold(scores.score_curve(scores.valid_scores(log)), log)
+    return scores.best_f1_threshold(shared_curve(scores.valid_scores(log)), log)
 
 
 def best_f1_threshold_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The threshold that truly maximises F1 per model version."""
     log = prediction_log(spark, data_dir)
-    return scores.best_f1_threshold(scores.score_curve(scores.valid_scores(log)), log, exact=True)
+    return scores.best_f1_threshold(shared_curve(scores.valid_scores(log)), log, exact=True)
 
 
 def apply_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hard predictions at each version's suggested threshold."""
     log = prediction_log(spark, data_dir)
     valid = scores.valid_scores(log)
-    return scores.apply_threshold(valid, scores.best_f1_threshold(scores.score_curve(valid), log))
+    return scores.apply_threshold(valid, scores.best_f1_threshold(shared_curve(valid), log))
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +108,7 @@ def model_version_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """One monitoring row per model version: counts, AUC, AP, threshold, F1."""
     log = prediction_log(spark, data_dir)
     valid = scores.valid_scores(log)
-    curve = scores.score_curve(valid)
+    curve = shared_curve(valid)
     thr = scores.best_f1_threshold(curve, log)
     cm = scores.confusion_matrix(scores.apply_threshold(valid, thr))
     published = log.groupBy("model_version").agg(F.count(F.lit(1)).cast("long").alias("published_rows"))
