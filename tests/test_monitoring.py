@@ -27,6 +27,7 @@ CASES = [
     (mo.score_histogram, mo.SCORE_HISTOGRAM_SQL),
     (mo.current_predictions, mo.CURRENT_PREDICTIONS_SQL),
     (mo.model_version_scorecard, mo.MODEL_VERSION_SCORECARD_SQL),
+    (mo.score_drift, mo.SCORE_DRIFT_SQL),
 ]
 
 

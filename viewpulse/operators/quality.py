@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewpulse.functions.columns import timestamp_from_path, valid_domain
@@ -134,3 +134,13 @@ def late_file_report(lines: DataFrame, late_hours: float = 25.0) -> DataFrame:
         (delay > F.lit(late_hours)).alias("is_late"),
         "line_count",
     )
+
+
+def reason_summary(routed: DataFrame) -> DataFrame:
+    """Lines per event date and routing reason (``clean`` for a NULL
+    reason), with the share of that date's lines. Lines without an event
+    time count under a NULL date."""
+    reason = F.coalesce(F.col("dq_reason"), F.lit("clean"))
+    per = routed.groupBy("event_date", reason.alias("dq_reason")).agg(F.count(F.lit(1)).cast("long").alias("lines"))
+    day = Window.partitionBy("event_date")
+    return per.withColumn("share_of_day", F.col("lines") / F.sum("lines").over(day))

@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewpulse.functions.columns import ratio, ratio_or_zero
+from viewpulse.functions.columns import monday_of, ratio, ratio_or_zero
 from viewpulse.functions.running import DEFAULT_BUCKETS, cumulative_sums, quantile_bucket
 
 GROUP = ("model_version",)
@@ -293,3 +293,17 @@ def latest_per_key(log: DataFrame, keys: Sequence[str], order: Sequence[str], co
     rest = [c for c in columns if c not in keys and c not in order]
     picked = log.groupBy(*keys).agg(F.max(F.struct(*order, *rest)).alias("_m"))
     return picked.select(*keys, *[F.col(f"_m.{c}").alias(c) for c in [*order, *rest]]).select(*columns)
+
+
+def score_drift(valid: DataFrame, thresholds: DataFrame, date: str = "event_date",
+                group: Sequence[str] = GROUP, score: str = SCORE, label: str = LABEL) -> DataFrame:
+    """Per group and Monday-based week of the scored day: rows, mean score,
+    observed churn rate and the share of scores at or above the group's
+    suggested threshold."""
+    rows = apply_threshold(valid, thresholds, group, score, label)
+    return rows.groupBy(*group, monday_of(date).alias("week_start")).agg(
+        F.count(F.lit(1)).cast("long").alias("rows"),
+        F.avg(score).alias("mean_score"),
+        F.avg(F.col(label).cast("double")).alias("churn_rate"),
+        F.avg(F.col("predicted_churn").cast("double")).alias("flagged_share"),
+    )

@@ -81,6 +81,12 @@ def quality_report(
     return quality.quality_report(clean_rows(spark, data_dir, run_id), run_id, now)
 
 
+def quarantine_reason_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines per event date and routing reason, clean and lost lines
+    included, with each reason's share of the day: a data-quality trend."""
+    return quality.reason_summary(parsing.strict_line_routing(_bronze(spark, data_dir)))
+
+
 def daily_history_merge_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The existing daily table plus the rollup of all landed lines (batch)."""
     rolled = timeseries.daily_rollup(clean_rows(spark, data_dir))
@@ -183,3 +189,10 @@ REFRESH_LABELS_SQL = (
     .replace("FROM daily_history", "FROM rolled")
     .replace("JOIN daily_history", "JOIN rolled")
 )
+
+QUARANTINE_REASON_SUMMARY_SQL = (
+    f"WITH strict AS ({STRICT_LINE_ROUTING_SQL}) SELECT event_date, COALESCE(dq_reason, 'clean') AS dq_reason, "
+    "CAST(COUNT(*) AS BIGINT) AS lines, "
+    "COUNT(*) / CAST(SUM(COUNT(*)) OVER (PARTITION BY event_date) AS DOUBLE) AS share_of_day "
+    "FROM strict GROUP BY 1, 2"
+)

@@ -95,6 +95,15 @@ def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.approx_roc_auc(_valid(spark, data_dir))
 
 
+def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per version and week of the scored day: rows, mean score, observed
+    churn rate and share flagged at the version's suggested threshold."""
+    log = prediction_log(spark, data_dir)
+    valid = scores.valid_scores(log, keep=["score_id", "model_version", "event_date"])
+    thr = scores.best_f1_threshold(shared_curve(valid), log)
+    return scores.score_drift(valid, thr)
+
+
 def current_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest published prediction per version, domain and day."""
     log = prediction_log(spark, data_dir)
@@ -293,3 +302,13 @@ MODEL_VERSION_SCORECARD_SQL = (
     "LEFT JOIN thr ON thr.model_version = pub.model_version "
     "LEFT JOIN cm ON cm.model_version = pub.model_version"
 )
+
+SCORE_DRIFT_SQL = (
+    f"WITH thr AS ({BEST_F1_THRESHOLD_SQL}), v AS (SELECT model_version, event_date, risk_score, churn "
+    "FROM prediction_log WHERE churn IS NOT NULL AND risk_score IS NOT NULL AND NOT isnan(risk_score) "
+    "AND risk_score >= 0 AND risk_score <= 1) "
+    "SELECT v.model_version, CAST(date_trunc('week', v.event_date) AS DATE) AS week_start, "
+    "CAST(COUNT(*) AS BIGINT) AS rows, AVG(v.risk_score) AS mean_score, AVG(CAST(v.churn AS DOUBLE)) AS churn_rate, "
+    "AVG(CASE WHEN v.risk_score >= t.threshold THEN 1.0 ELSE 0.0 END) AS flagged_share "
+    "FROM v LEFT JOIN thr t ON t.model_version = v.model_version GROUP BY 1, 2"
+)
