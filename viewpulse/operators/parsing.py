@@ -30,6 +30,11 @@ def drop_prefixed_lines(df: DataFrame, prefix: str = JUNK_PREFIX, value: str = "
     return df.filter(~F.col(value).startswith(prefix))
 
 
+def with_run_id(df: DataFrame, run_id: str, name: str = "run_id") -> DataFrame:
+    """Stamp one run id, made once per run by the caller, on every row."""
+    return df.withColumn(name, F.lit(run_id))
+
+
 def _tokens(value: str = "value"):
     # At most 4 parts; the fourth keeps the rest of the line.
     return F.split(F.col(value), " ", 4)

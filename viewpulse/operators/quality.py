@@ -62,6 +62,11 @@ def observe_expectations(parsed: DataFrame, name: str = "expectations") -> DataF
     )
 
 
+def row_count(df: DataFrame) -> DataFrame:
+    """Table cardinality as a one-row DataFrame (``rows``)."""
+    return df.agg(F.count(F.lit(1)).cast("long").alias("rows"))
+
+
 def clean_rows(parsed: DataFrame) -> DataFrame:
     """Rows passing every rule. A NULL count never passes."""
     ok = F.lit(True)

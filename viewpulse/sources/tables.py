@@ -79,11 +79,22 @@ def publish_table(
         # materialised elsewhere first.
         staged = f"{path.rstrip('/')}_staging_{uuid.uuid4().hex}"
         out.write.format(fmt).mode("overwrite").save(staged)
-        out = spark.read.format(fmt).load(staged)
+        spark.read.format(fmt).load(staged).write.format(fmt).mode("overwrite").save(path)
+        _remove_own(spark, staged)
+        return path
     out.write.format(fmt).mode("overwrite").save(path)
     return path
 
 
+def _remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder written earlier in the same call."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(jpath):
+        fs.delete(jpath, True)
+
+
 def workspace(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
