@@ -56,9 +56,10 @@ def parse_log_lines(
     """
     toks = _tokens(value)
     extra = [F.col(ingested).alias("_ingested_at")] if ingested else []
-    kept = bronze.select(
+    split = once_per_row(bronze, [
         toks.alias("_t"), F.col(path).alias("file_path"), *extra, log_stamp(path).alias("_stamp")
-    ).filter(F.size("_t") == 4)
+    ])
+    kept = split.filter(F.size("_t") == 4)
     cols = [
         F.get("_t", 0).alias("domain_code"),
         strict_long(F.get("_t", 2)).alias("count_views"),
@@ -71,7 +72,19 @@ def parse_log_lines(
         date_from_stamp("_stamp").alias("event_date"),
         F.lit(run_id).alias("run_id"),
     ]
-    return kept.select(*cols)
+    return once_per_row(kept, cols)
+
+
+def once_per_row(df: DataFrame, cols: list) -> DataFrame:
+    """Select ``cols`` so that each is computed once per row.
+
+    Filters on parsed columns would otherwise be pushed below the projection
+    with every column replaced by its expression, re-running the split and
+    the path regex once per predicate (filters get no common-subexpression
+    elimination). A one-element ``inline`` is a generator, which predicates
+    on its output cannot pass.
+    """
+    return df.select(F.inline(F.array(F.struct(*cols))))
 
 
 def strict_line_routing(
@@ -90,15 +103,15 @@ def strict_line_routing(
         log_stamp(path).alias("_stamp"),
     )
     whole = F.size("_t") == 4
-    parsed = base.select(
-        "value",
+    parsed = once_per_row(base, [
+        F.col("value"),
         F.when(whole, F.get("_t", 0)).alias("domain_code"),
         F.when(whole, strict_long(F.get("_t", 2))).alias("count_views"),
-        "file_path",
+        F.col("file_path"),
         timestamp_from_stamp("_stamp").alias("event_timestamp"),
         date_from_stamp("_stamp").alias("event_date"),
         whole.alias("_whole"),
-    )
+    ])
     reason = (
         F.when(~F.col("_whole"), "malformed_line")
         .when(F.col("domain_code").isNull(), "null_domain")

@@ -22,8 +22,21 @@ def prediction_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed log lines as a table (one row per line of each file)."""
-    return read_table(spark, data_dir, "log_lines")
+    """The landed log lines as a table (one row per line of each file).
+
+    Parsing is CPU work per line. When the scan yields fewer partitions than
+    the cluster has cores (a few large files), the lines are spread round
+    robin first; a scan of many files already has enough partitions and is
+    left as it is.
+    """
+    return spread(spark, read_table(spark, data_dir, "log_lines"))
+
+
+def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def output_dir(spark: SparkSession, out_dir: str | None, job: str) -> str:
