@@ -48,17 +48,27 @@ def score_curve(
 
     Columns: group, ``score``, ``pos``, ``neg`` (rows at that score), ``tp``
     and ``fp`` (rows at or above it), ``P`` and ``N`` (group totals).
+
+    ``buckets`` quantile buckets split each group's order so that a group
+    holding a large share of the rows is ranked by many tasks. With
+    ``buckets <= 1`` each group is one window: use it only when there are
+    many groups of bounded size.
     """
     g = list(group)
     points = valid.groupBy(*g, score).agg(
         F.count_if(F.col(label) == 1).cast("long").alias("pos"),
         F.count_if(F.col(label) != 1).cast("long").alias("neg"),
     )
-    points = points.withColumn("_key", -F.col(score))
-    points = quantile_bucket(points, g, "_key", buckets)
-    cum = cumulative_sums(
-        points, g, [F.col(score).desc()], {"tp": "pos", "fp": "neg"}, "_bucket"
-    ).drop("_key", "_bucket")
+    if buckets <= 1:
+        # Many balanced groups (for example one per fold and boosting round):
+        # one window per group, each bounded by the group's size.
+        upto = Window.partitionBy(*g).orderBy(F.col(score).desc()).rowsBetween(Window.unboundedPreceding, 0)
+        cum = points.select("*", F.sum("pos").over(upto).alias("tp"), F.sum("neg").over(upto).alias("fp"))
+    else:
+        keyed = quantile_bucket(points.withColumn("_key", -F.col(score)), g, "_key", buckets)
+        cum = cumulative_sums(
+            keyed, g, [F.col(score).desc()], {"tp": "pos", "fp": "neg"}, "_bucket"
+        ).drop("_key", "_bucket")
     totals = points.groupBy(*g).agg(
         F.sum("pos").cast("long").alias("P"), F.sum("neg").cast("long").alias("N")
     )
