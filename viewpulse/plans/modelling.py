@@ -134,8 +134,11 @@ def sized(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFr
     return df.repartition(max(1, -(-n // rows_per_partition)))
 
 
+MAX_CONCURRENT_FITS = 16
+
+
 def round_series(spark: SparkSession, data_dir: str, weighted: bool, settings: list[int],
-                 parallelism: int = 8) -> DataFrame:
+                 parallelism: int | None = None) -> DataFrame:
     """Validation ROC AUC and AP after every round, per setting and fold,
     cut by the patience rule. Fits what is not yet fitted, all folds and
     settings concurrently; results are stored and reused."""
@@ -147,7 +150,11 @@ def round_series(spark: SparkSession, data_dir: str, weighted: bool, settings: l
         plan = [(i, f) for i in todo for f in range(FOLDS)]
         distinct = _distinct_settings()
         jobs = [(assembled.where(F.col("fold") != f), distinct[i], "weight" if weighted else None) for i, f in plan]
-        fitted = model.fit_many(jobs, parallelism)
+        # Boosting rounds are many small jobs; running fits side by side keeps
+        # the cluster busy. Each fit caches its own bagged sample, so the
+        # number in flight is capped.
+        workers = parallelism or min(MAX_CONCURRENT_FITS, 2 * spark.sparkContext.defaultParallelism)
+        fitted = model.fit_many(jobs, workers)
         trees = {(i, f): model.extract_trees(spark, m, f"{out}/models") for (i, f), m in zip(plan, fitted)}
         assembled.unpersist()
         valid = train.select(*FEATURES, LABEL, "fold").withColumn(
