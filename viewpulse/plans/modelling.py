@@ -20,7 +20,7 @@ from viewpulse.operators import explain, features, model, scores
 from viewpulse.operators.features import FEATURES, LABEL
 from viewpulse.plans.common import daily_history, keep, output_dir
 from viewpulse.plans.labelling import LABELLED_CTE, labelled_rows
-from viewpulse.sources.tables import publish_table
+from viewpulse.sources.tables import publish_table, reliable_checkpoint
 
 FOLDS = 5
 _LOCK = threading.Lock()
@@ -284,7 +284,7 @@ def churn_model_job(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
     evals = scored.select(F.lit("in_sample").alias("evaluation"), F.col("risk_score"), F.col("churn"))
     valid = scores.valid_scores(evals, keep=["evaluation"])
-    curve = scores.score_curve(valid, ["evaluation"]).checkpoint(eager=True)
+    curve = reliable_checkpoint(scores.score_curve(valid, ["evaluation"]))
     thr = scores.best_f1_threshold(curve, evals, ["evaluation"])
     auc = scores.roc_auc(curve, ["evaluation"]).join(scores.average_precision(curve, ["evaluation"]), "evaluation")
     keep(spark, auc.join(thr, "evaluation"), f"{out}/evaluation")

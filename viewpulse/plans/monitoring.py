@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from viewpulse.functions.columns import ratio_or_zero
 from viewpulse.operators import scores
 from viewpulse.plans.common import prediction_log
+from viewpulse.sources.tables import reliable_checkpoint
 
 
 def _valid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +29,7 @@ def shared_curve(valid: DataFrame) -> DataFrame:
     for jobs that read it several times (thresholds, confusion, scorecard).
     Reliable checkpoints survive lost executors; the curve has one row per
     version and distinct score."""
-    return scores.score_curve(valid).checkpoint(eager=True)
+    return reliable_checkpoint(scores.score_curve(valid))
 
 
 def valid_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -107,3 +107,16 @@ def workspace(spark: SparkSession) -> str:
     if not d:
         raise RuntimeError("spark.checkpoint.dir is not set")
     return d.rstrip("/")
+
+
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """``df.checkpoint()`` into the folder named by ``spark.checkpoint.dir``.
+
+    Cuts the lineage with files on shared storage, so later steps and lost
+    executors never recompute the plan behind ``df``.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(workspace(spark))
+    return df.checkpoint(eager=True)
