@@ -137,6 +137,14 @@ def sized(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFr
 MAX_CONCURRENT_FITS = 16
 
 
+def _concurrent_fits(spark: SparkSession) -> int:
+    """Fits in flight: two per core, at most 16, and at most four per GiB of
+    driver heap (the driver tracks every fit's jobs and, in local mode,
+    shares its heap with the tasks)."""
+    heap_gib = spark.sparkContext._jvm.java.lang.Runtime.getRuntime().maxMemory() / 2**30
+    return max(2, min(MAX_CONCURRENT_FITS, 2 * spark.sparkContext.defaultParallelism, int(4 * heap_gib)))
+
+
 def round_series(spark: SparkSession, data_dir: str, weighted: bool, settings: list[int],
                  parallelism: int | None = None) -> DataFrame:
     """Validation ROC AUC and AP after every round, per setting and fold,
@@ -153,7 +161,7 @@ def round_series(spark: SparkSession, data_dir: str, weighted: bool, settings: l
         # Boosting rounds are many small jobs; running fits side by side keeps
         # the cluster busy. Each fit caches its own bagged sample, so the
         # number in flight is capped.
-        workers = parallelism or min(MAX_CONCURRENT_FITS, 2 * spark.sparkContext.defaultParallelism)
+        workers = parallelism or _concurrent_fits(spark)
         fitted = model.fit_many(jobs, workers)
         trees = {(i, f): model.extract_trees(spark, m, f"{out}/models") for (i, f), m in zip(plan, fitted)}
         assembled.unpersist()
@@ -306,17 +314,23 @@ def churn_model_job(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def shap_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per scored row and feature: value, contribution (log-odds), base
-    value and the row's log-odds ``logit(risk_score)``."""
-    _, trees, scored_path = _final(spark, data_dir)
-    scored = spark.read.parquet(scored_path)
-    keys = ["domain_code_original", "event_date"]
-    wide = explain.contributions(scored, trees, keys)
-    values = scored.select(*keys, *FEATURES, "risk_score")
-    long = explain.long_form(wide, values, keys)
-    return long.join(values.select(*keys, "risk_score"), keys).select(
-        *keys, "feature", "feature_value", "contribution", "base_value",
-        F.log(F.col("risk_score") / (F.lit(1.0) - F.col("risk_score"))).alias("log_odds"),
-    )
+    value and the row's log-odds ``logit(risk_score)``. Stored once and
+    reused by the importance and summary jobs."""
+    def make() -> str:
+        _, trees, scored_path = _final(spark, data_dir)
+        scored = spark.read.parquet(scored_path)
+        keys = ["domain_code_original", "event_date"]
+        wide = explain.contributions(scored, trees, keys)
+        values = scored.select(*keys, *FEATURES, "risk_score")
+        long = explain.long_form(wide, values, keys).join(values.select(*keys, "risk_score"), keys).select(
+            *keys, "feature", "feature_value", "contribution", "base_value",
+            F.log(F.col("risk_score") / (F.lit(1.0) - F.col("risk_score"))).alias("log_odds"),
+        )
+        path = f"{_workdir(spark, data_dir)}/shap_values"
+        keep(spark, long, path)
+        return path
+
+    return spark.read.parquet(_memo(("shap", os.path.abspath(data_dir)), make))
 
 
 def shap_importance(spark: SparkSession, data_dir: str) -> DataFrame:
