@@ -78,8 +78,9 @@ def clean_rows(parsed: DataFrame) -> DataFrame:
 def quarantine_rows(parsed: DataFrame) -> DataFrame:
     """Rows failing a rule, with the first failing reason as ``dq_reason``.
 
-    As in the original pipeline, a row whose count is NULL but whose other
-    checks pass is neither clean nor quarantined; use
+    By design a row whose count is NULL but whose other checks pass is
+    neither clean nor quarantined (the silver tables keep that behaviour);
+    use
     :func:`viewpulse.operators.parsing.strict_line_routing` to route every
     line.
     """

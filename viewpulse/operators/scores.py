@@ -151,8 +151,9 @@ def best_f1_threshold(
 
     The best point is the lowest distinct score with the highest F1. By
     default the threshold is the next lower distinct score (or the best one
-    when it is the lowest), which is what the original notebook's index rule
-    returns; ``exact=True`` returns the best score itself. Groups listed in
+    when it is the lowest): the suggested threshold of the monitoring
+    reports, one step more permissive than the best point. ``exact=True``
+    returns the best score itself. Groups listed in
     ``groups`` without valid rows get ``default`` and a NULL ``best_f1``.
     """
     g = list(group)
