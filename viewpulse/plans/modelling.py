@@ -353,7 +353,8 @@ def time_split_evaluation(
 
     The default cutoff is 28 days before the last labelled day. Training is
     class-weighted by the training rows' own balance; the setting is the one
-    the class-weighted search selects.
+    the class-weighted search selects. Both metrics are NULL when the test
+    rows lack a class.
     """
     train = training_table(spark, data_dir)
     if cutoff is None:
@@ -376,9 +377,11 @@ def time_split_evaluation(
         F.count_if(F.col("churn") == 1).cast("long").alias("test_positives"),
     ).withColumn("evaluation", F.lit("time_split"))
     n_train = before.agg(F.count(F.lit(1)).cast("long").alias("train_rows")).withColumn("evaluation", F.lit("time_split"))
+    both = (F.col("test_positives") > 0) & (F.col("test_positives") < F.col("test_rows"))
     return n_train.join(counts, "evaluation").join(metrics, "evaluation", "left").select(
         F.lit(cutoff).cast("date").alias("cutoff"), "train_rows", "test_rows", "test_positives",
-        "roc_auc", "average_precision",
+        F.when(both, F.col("roc_auc")).alias("roc_auc"),
+        F.when(both, F.col("average_precision")).alias("average_precision"),
     )
 
 
