@@ -17,6 +17,7 @@ from viewpulse.operators import parsing, quality, timeseries
 from viewpulse.plans import labelling
 from viewpulse.plans.common import daily_history, keep, log_lines, output_dir
 from viewpulse.sources.logs import bronze_from_lines
+from viewpulse.sources.tables import read_table
 
 # Run id stamped by batch backfills unless the caller passes one.
 BACKFILL_RUN_ID = "backfill"
@@ -49,7 +50,8 @@ def expectation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landed file: event hour, arrival, delay, lateness and lines."""
-    return quality.late_file_report(log_lines(spark, data_dir))
+    # Aggregation only, no per-line parsing: read the lines as they lie.
+    return quality.late_file_report(read_table(spark, data_dir, "log_lines"))
 
 
 def clean_rows(spark: SparkSession, data_dir: str, run_id: str = BACKFILL_RUN_ID) -> DataFrame:
