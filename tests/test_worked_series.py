@@ -95,3 +95,25 @@ def test_parsing_with_ansi_off(spark, sf001):
     finally:
         spark.conf.set(key, before)
     assert off == on
+
+
+def test_monthly_cohorts_match_brute_force(spark, sf001):
+    from collections import defaultdict
+
+    from viewpulse.operators import reports
+    from viewpulse.plans.labelling import _retention
+
+    rows = _retention(spark, sf001).collect()
+    kept = defaultdict(set)
+    members = defaultdict(set)
+    for r in rows:
+        cohort = r.join_date.replace(day=1)
+        since = (r.event_date.year - cohort.year) * 12 + r.event_date.month - cohort.month
+        members[cohort].add(r.domain_code)
+        kept[(cohort, since)]  # every (cohort, period) with a row appears
+        if r.churn == 0:
+            kept[(cohort, since)].add(r.domain_code)
+    want = {(c, s): (len(members[c]), len(v)) for (c, s), v in kept.items()}
+    got = {(r.cohort_month, r.months_since): (r.cohort_size, r.retained)
+           for r in reports.cohort_retention(_retention(spark, sf001), period="month").collect()}
+    assert got == want

@@ -15,29 +15,49 @@ from viewpulse.functions.columns import monday_of, ratio
 KEY, DATE, VALUE = "domain_code", "event_date", "count_views"
 
 
-def cohort_retention(retention: DataFrame, key: str = KEY, date: str = DATE) -> DataFrame:
-    """Share of each weekly join cohort with a non-churn day, by weeks since joining.
+def _period_start(d, period: str):
+    if period == "week":
+        return monday_of(d)
+    if period == "month":
+        return F.trunc(F.col(d) if isinstance(d, str) else d, "month")
+    raise ValueError(f"period must be 'week' or 'month', not {period!r}")
 
-    ``cohort_week`` is the Monday of ``join_date``; ``weeks_since`` counts
-    Mondays from it to the row's week. ``retained`` counts the cohort's
-    entities with at least one ``churn = 0`` row in that week.
+
+def _periods_between(start, end, period: str):
+    if period == "week":
+        return (F.datediff(end, start) / 7).cast("int")
+    return F.months_between(end, start).cast("int")
+
+
+def cohort_retention(
+    retention: DataFrame, key: str = KEY, date: str = DATE, period: str = "week"
+) -> DataFrame:
+    """Share of each join cohort with a non-churn day, by periods since joining.
+
+    With ``period="week"`` the cohort is the Monday of ``join_date``
+    (``cohort_week``) and ``weeks_since`` counts Mondays from it to the row's
+    week; ``period="month"`` gives ``cohort_month`` and ``months_since``.
+    ``retained`` counts the cohort's entities with at least one
+    ``churn = 0`` row in that period.
     """
+    cohort, since = f"cohort_{period}", f"{period}s_since"
+    start = _period_start("join_date", period)
     rows = retention.select(
         key,
-        monday_of("join_date").alias("cohort_week"),
-        (F.datediff(monday_of(date), monday_of("join_date")) / 7).cast("int").alias("weeks_since"),
+        start.alias(cohort),
+        _periods_between(start, _period_start(date, period), period).alias(since),
         "churn",
     )
-    per_entity_week = rows.groupBy(key, "cohort_week", "weeks_since").agg(
+    per_entity_period = rows.groupBy(key, cohort, since).agg(
         F.max(F.when(F.col("churn") == 0, 1).otherwise(0)).alias("_kept")
     )
-    cells = per_entity_week.groupBy("cohort_week", "weeks_since").agg(
+    cells = per_entity_period.groupBy(cohort, since).agg(
         F.sum("_kept").cast("long").alias("retained")
     )
-    sizes = rows.groupBy("cohort_week").agg(F.countDistinct(key).cast("long").alias("cohort_size"))
-    return cells.join(sizes, "cohort_week").select(
-        "cohort_week",
-        "weeks_since",
+    sizes = rows.groupBy(cohort).agg(F.countDistinct(key).cast("long").alias("cohort_size"))
+    return cells.join(sizes, cohort).select(
+        cohort,
+        since,
         "cohort_size",
         "retained",
         ratio("retained", "cohort_size").alias("retention_rate"),
@@ -78,9 +98,10 @@ def churn_funnel(
     return counts.select(F.inline(stages))
 
 
-def churn_rate(retention: DataFrame, date: str = DATE) -> DataFrame:
-    """Share of labelled entity-days flagged, per Monday-based week."""
-    return retention.groupBy(monday_of(date).alias("week_start")).agg(
+def churn_rate(retention: DataFrame, date: str = DATE, period: str = "week") -> DataFrame:
+    """Share of labelled entity-days flagged, per Monday-based week
+    (``week_start``) or calendar month (``month_start``)."""
+    return retention.groupBy(_period_start(date, period).alias(f"{period}_start")).agg(
         F.count(F.lit(1)).cast("long").alias("labelled_rows"),
         F.count_if(F.col("churn") == 1).cast("long").alias("churned_rows"),
     ).withColumn("churn_rate", ratio("churned_rows", "labelled_rows"))
