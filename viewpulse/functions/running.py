@@ -10,7 +10,7 @@ taken from a small per-bucket total table. The result is exact.
 Bucket bounds come from ``percentile_approx`` (a mergeable sketch, so the
 bound computation is a map-side-combined aggregate) unless the caller passes
 a bucket column that is already monotone in the order, such as the top bits
-of a uniform hash.
+of a uniform hash. A key's bucket is found by binary search over the bounds.
 """
 
 from __future__ import annotations
@@ -47,12 +47,31 @@ def quantile_bucket(
     bounds = df.groupBy(*keys).agg(
         F.percentile_approx(F.col(key), probs, 10000).alias("_bounds")
     )
-    out = df.join(bounds, keys, "left").withColumn(
-        name, F.size(F.filter("_bounds", lambda b: b < F.col(key)))
-    )
+    out = bucket_below(df.join(bounds, keys, "left"), "_bounds", key, buckets - 1, name)
     return out.drop("_bounds", "_all")
 
 
+def bucket_below(df: DataFrame, bounds: str, key: str, size: int, name: str) -> DataFrame:
+    """Add ``name``: how many of the ``size`` sorted ``bounds`` lie below ``key``.
+
+    A binary search written as one column step per halving, so a row costs
+    ``log2(size)`` comparisons rather than one per bound. Each step reads the
+    previous one, and Catalyst keeps such steps as separate projections
+    instead of inlining (and repeating) them.
+    """
+    step = 1
+    while step * 2 <= size:
+        step *= 2
+    pos = "_pos"
+    out = df.withColumn(pos, F.lit(0))
+    while step >= 1:
+        probe = F.col(pos) + F.lit(step)
+        below = (probe <= F.lit(size)) & (F.element_at(F.col(bounds), probe) < F.col(key))
+        out = out.withColumn(pos, F.when(below, probe).otherwise(F.col(pos)))
+        step //= 2
+    return out.withColumnRenamed(pos, name)
+
+
 def cumulative_sums(
     df: DataFrame,
     group_cols: Sequence[str],
