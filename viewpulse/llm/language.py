@@ -24,6 +24,8 @@ DIMENSIONS = 4096
 UNKNOWN = "und"
 _LETTER = re.compile(r"[^\W\d_]")
 _PIECE = 1 << 22
+# Texts with fewer than 2 ** _SHORTEST trigrams say too little to reject them.
+_SHORTEST = 5
 # ASCII characters that are no letters count as blanks.
 _LETTERS_ONLY = bytes(c if c > 127 or chr(c).isalpha() else 32 for c in range(256))
 
@@ -135,9 +137,10 @@ def fit_languages(labelled: DataFrame, sample: int = 2000, clusters: int = 4) ->
     if centroids:
         model.centroids = np.concatenate(centroids).astype(np.float32)
         best = (vectors @ model.centroids.T).max(axis=1)
-        for band in set(_band(counts)):
-            # A long way below any training text of this length.
-            model.floors[band] = best[_band(counts) == band].min() / 2
+        bands = _band(counts)
+        for band in set(bands[bands >= _SHORTEST]):
+            # A long way below any training text of this length, or shorter.
+            model.floors[band] = best[bands <= band].min() / 4
     return model
 
 

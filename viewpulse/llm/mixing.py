@@ -4,7 +4,7 @@ A source that is short of its target repeats; one beyond it gives a part.
 Every pass over a source is cut into blocks by a seeded hash of the id, so
 block order is a random permutation that any task can work out from a row. The
 part that a last pass takes ends at a hash value, found by narrowing down on
-sums of sizes. The blocks that each source gives are split between shards in a
+sums of sizes; a few documents that just fit fill what is left. The blocks that each source gives are split between shards in a
 tree: at each node a multivariate hypergeometric draw decides how many blocks
 of each source go left. Only one row per source ever reaches the driver.
 """
@@ -24,6 +24,7 @@ MOST_REPEATS = 3
 _BLOCK_BITS = 6
 _STEP_BITS = 10
 _STEPS = 5
+_FILLERS = 3
 
 
 def word_count(text: Column) -> Column:
@@ -67,12 +68,12 @@ def _hash(seed: int, turn: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed), turn), 1)
 
 
-def _cuts(sized: DataFrame, rest: dict[int, float], seed: int) -> dict[int, int]:
-    """Per source, the hash value below which documents add up to ``rest``.
+def _cuts(sized: DataFrame, rest: dict[int, float], seed: int) -> tuple[dict[int, int], dict[int, int]]:
+    """Per source, the hash value below which documents add up to ``rest``
+    at most, and what they add up to.
 
     ``rest`` is less than the source's size, so its sum is always crossed
     somewhere. Each step splits the cell where that happens into finer ones.
-    The last document belongs if at least half of it fits.
     """
     low, before = dict.fromkeys(rest, 0), dict.fromkeys(rest, 0)
     place = _hash(seed, F.lit(-1))
@@ -94,10 +95,31 @@ def _cuts(sized: DataFrame, rest: dict[int, float], seed: int) -> dict[int, int]
             .filter("upto > rest and upto - size <= rest")
         )
         for r in crossed.collect():
-            s, under = r["nr"], r["upto"] - r["size"]
-            after = step == _STEPS and under + r["size"] / 2 <= rest[s]
-            low[s], before[s] = (r["cell"] + after) << shift, under
-    return low
+            low[r["nr"]], before[r["nr"]] = r["cell"] << shift, r["upto"] - r["size"]
+    return low, before
+
+
+def _fillers(
+    sized: DataFrame, rest: dict[int, float], cuts: dict[int, int], before: dict[int, int], seed: int
+) -> dict[int, list[int]]:
+    """Per source, places of documents beyond the cut that fill the gap: the
+    longest that fits, a few times over."""
+    gaps, chosen = {s: rest[s] - before[s] for s in rest}, {s: [] for s in rest}
+    for _ in range(_FILLERS):
+        rows = [{"nr": s, "cut": cuts[s], "gap": gaps[s], "chosen": chosen[s]} for s in rest if gaps[s] >= 1]
+        if not rows:
+            break
+        state = _table(sized, rows, "nr int, cut long, gap double, chosen array<long>")
+        best = (
+            sized.withColumn("place", _hash(seed, F.lit(-1)))
+            .join(F.broadcast(state), "nr")
+            .filter("size > 0 and size <= gap and place >= cut and not array_contains(chosen, place)")
+            .groupBy("nr").agg(F.max(F.struct("size", "place")).alias("best"))
+        )
+        for nr, (size, place) in best.collect():
+            chosen[nr].append(place)
+            gaps[nr] -= size
+    return chosen
 
 
 def plan_mix(
@@ -111,7 +133,7 @@ def plan_mix(
 
     First table: ``doc_id``, ``source``, ``size`` in words. Second, one row
     per source: ``source``, ``source_size``, ``target``, ``full`` passes,
-    ``cut`` of the last pass, and the shard of every block. Without
+    ``cut`` and ``fillers`` of the last pass, and the shard of every block. Without
     ``weights``, sources weigh 1, 2, 3 and so on in turn, by name, NULL last.
     A mix is set up by source, so there may be ``most_sources`` at most.
     """
@@ -128,26 +150,30 @@ def plan_mix(
     names = _table(docs, [{"nr": i, "source": s} for s, i in numbers.items()], "nr int, source string")
     numbered = sized.join(F.broadcast(names), sized["source"].eqNullSafe(names["source"])).select("nr", "doc_id", "size")
     rest = {numbers[s]: goal[s] - full[s] * n for s, n in sizes.items() if n}
-    cuts = _cuts(numbered, rest, seed) if rest else {}
+    cuts, before = _cuts(numbered, rest, seed) if rest else ({}, {})
+    fillers = _fillers(numbered, rest, cuts, before, seed)
 
     blocks = 1 << _BLOCK_BITS
-    part = {s: -(-cuts.get(numbers[s], 0) // (1 << (63 - _BLOCK_BITS))) for s in sizes}
+    # Fillers count towards the last block, or are one.
+    part = {s: max(-(-cuts.get(i, 0) // (1 << (63 - _BLOCK_BITS))), bool(fillers.get(i))) for s, i in numbers.items()}
     given = np.array([full[s] * blocks + part[s] for s in sizes], np.int64)
     quotas = shard_quotas(given, shards, seed) if len(given) else given
     rows = [
         {
             "source": s, "source_size": n, "target": goal[s], "full": full[s], "cut": cuts.get(i, 0),
+            "fillers": fillers.get(i, []),
             "shards": np.repeat(np.arange(shards), quotas[i]).tolist(),
         }
         for i, (s, n) in enumerate(sizes.items())
     ]
     return sized, _table(
-        docs, rows, "source string, source_size long, target double, full int, cut long, shards array<int>"
+        docs, rows, "source string, source_size long, target double, full int, cut long, fillers array<long>, shards array<int>"
     )
 
 
-def _in_last_pass(seed: int) -> Column:
-    return _hash(seed, F.lit(-1)) < F.col("cut")
+def _in_last_pass(seed: int, plan: str = "") -> Column:
+    place = _hash(seed, F.lit(-1))
+    return (place < F.col(f"{plan}cut")) | F.array_contains(f"{plan}fillers", place)
 
 
 def mixed_sizes(docs: DataFrame, weights: Mapping[str | None, float] | None = None, seed: int = 7) -> DataFrame:
@@ -170,17 +196,17 @@ def mixed(docs: DataFrame, weights: Mapping[str | None, float] | None = None, sh
     take up no room; they come along once for each full pass of their source."""
     _, plan = plan_mix(docs, weights, shards, seed)
     name, turn = unused(docs, "mix_plan"), unused(docs, "mix_turn")
-    plan = plan.select(F.struct("source", "full", "cut", "shards").alias(name))
+    plan = plan.select(F.struct("source", "full", "cut", "fillers", "shards").alias(name))
     rows = docs.join(F.broadcast(plan), docs["source"].eqNullSafe(F.col(f"{name}.source")))
-    last = _hash(seed, F.lit(-1)) < F.col(f"{name}.cut")
     passes = F.concat(
         F.slice(F.array(*[F.lit(i) for i in range(MOST_REPEATS)]), 1, F.col(f"{name}.full")),
-        F.when(last, F.array(F.lit(-1))).otherwise(F.array().cast("array<int>")),
+        F.when(_in_last_pass(seed, f"{name}."), F.array(F.lit(-1))).otherwise(F.array().cast("array<int>")),
     )
     rows = rows.withColumn(turn, F.explode(passes))
     place = _hash(seed, F.col(turn))
     order = F.when(F.col(turn) < 0, F.col(f"{name}.full")).otherwise(F.col(turn))
     block = order * (1 << _BLOCK_BITS) + F.shiftright(place, 63 - _BLOCK_BITS).cast("int")
-    shard = F.get(F.col(f"{name}.shards"), block)
+    shards = F.col(f"{name}.shards")
+    shard = F.coalesce(F.get(shards, block), F.element_at(shards, -1))
     rows = rows.withColumn(turn, F.struct(shard.alias("shard"), F.xxhash64(place).alias("place"))).drop(name)
     return rows.repartitionByRange(turn).sortWithinPartitions(turn).drop(turn)
