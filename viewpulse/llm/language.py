@@ -138,9 +138,9 @@ def fit_languages(labelled: DataFrame, sample: int = 2000, clusters: int = 4) ->
         model.centroids = np.concatenate(centroids).astype(np.float32)
         best = (vectors @ model.centroids.T).max(axis=1)
         bands = _band(counts)
-        for band in set(bands[bands >= _SHORTEST]):
+        for band in range(_SHORTEST, len(model.floors)):
             # A long way below any training text of this length, or shorter.
-            model.floors[band] = best[bands <= band].min() / 4
+            model.floors[band] = best[bands <= band].min() / 4 if (bands <= band).any() else 0.0
     return model
 
 
