@@ -101,3 +101,14 @@ def test_running_sums_match_plain_window(spark):
 
         out = cumulative_sums(b, ["g"], [F.col("x")], {"c": "w"}, "_bucket").collect()
         assert {(r.g, r.x): r.c for r in out} == expect
+
+
+def test_binned_auc_follows_closely_packed_scores(spark):
+    """Scores below 0.00001 that part the classes, and a large group of ties."""
+    rows = [("packed", i * 1e-9, int(i >= 500)) for i in range(1000)]
+    rows += [("tied", 0.5, i % 2) for i in range(300)] + [("tied", 0.5 + i / 1000, 1) for i in range(100)]
+    valid = spark.createDataFrame(rows, "model_version string, risk_score double, churn int")
+    exact = {r.model_version: r.roc_auc for r in scores.roc_auc(scores.score_curve(valid)).collect()}
+    binned = {r.model_version: r.roc_auc_approx for r in scores.approx_roc_auc(valid).collect()}
+    assert exact["packed"] == 1.0
+    assert all(abs(exact[v] - binned[v]) < 0.01 for v in exact)

@@ -10,13 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Event hour embedded in a log file name: projectviews-YYYYMMDD-HHMMSS.
-LOG_TIME_PATTERN = r"projectviews-(\d{8})-(\d{6})"
-
-# A clean domain code: ASCII lower-case words joined by single dots.
-DOMAIN_CODE_PATTERN = r"^[a-z]+(\.[a-z]+)*$"
-# The same rule anchored with \z so that a trailing line break cannot pass
-# (Java's $ also matches just before a final line terminator).
+# A clean domain code: ASCII lower-case words joined by single dots. Anchored
+# with \z so that a trailing line break cannot pass (Java's $ also matches just
+# before a final line terminator).
 DOMAIN_CODE_FULL_MATCH = r"^[a-z]+(\.[a-z]+)*\z"
 
 # A count token: optional sign, then ASCII decimal digits only.
@@ -53,9 +49,7 @@ def date_from_stamp(stamp: str | Column) -> Column:
     date-time (for example day 32 or second 60)."""
     st = col_of(stamp)
     day = F.try_to_date(F.substring(st, 1, 8), "yyyyMMdd")
-    hh = F.substring(st, 10, 2).cast("int")
-    mi = F.substring(st, 12, 2).cast("int")
-    ss = F.substring(st, 14, 2).cast("int")
+    hh, mi, ss = (F.substring(st, at, 2).try_cast("int") for at in (10, 12, 14))
     ok = (F.length(st) == 15) & (hh < 24) & (mi < 60) & (ss < 60)
     return F.when(ok, day)
 
@@ -85,25 +79,24 @@ def timestamp_from_path(path: str | Column) -> Column:
     return timestamp_from_stamp(log_stamp(path))
 
 
-def date_from_path(path: str | Column) -> Column:
-    """UTC calendar date of :func:`timestamp_from_path`."""
-    return date_from_stamp(log_stamp(path))
-
-
 def monday_of(d: str | Column) -> Column:
     """Monday of the ISO week containing the date, as a date."""
     c = col_of(d)
     return F.date_sub(c, F.weekday(c))
 
 
+def _midnight_utc(d: Column) -> Column:
+    return F.timestamp_seconds(F.unix_date(d).cast("long") * 86400)
+
+
 def week_start_ts(d: str | Column) -> Column:
-    """Midnight of the week's Monday as a timestamp (session zone, UTC here)."""
-    return F.date_trunc("week", col_of(d))
+    """Midnight UTC of the week's Monday, in any session zone."""
+    return _midnight_utc(monday_of(d))
 
 
 def month_start_ts(d: str | Column) -> Column:
-    """Midnight of the month's first day as a timestamp."""
-    return F.date_trunc("month", col_of(d))
+    """Midnight UTC of the month's first day, in any session zone."""
+    return _midnight_utc(F.trunc(col_of(d), "month"))
 
 
 def ratio(num: str | Column, den: str | Column) -> Column:
@@ -115,8 +108,3 @@ def ratio(num: str | Column, den: str | Column) -> Column:
 def ratio_or_zero(num: str | Column, den: str | Column) -> Column:
     """num / den as a double, 0 when the denominator is 0 (report style)."""
     return F.coalesce(ratio(num, den), F.lit(0.0))
-
-
-def logit(p: str | Column) -> Column:
-    c = col_of(p)
-    return F.log(c / (F.lit(1.0) - c))

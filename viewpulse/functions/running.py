@@ -47,7 +47,7 @@ def quantile_bucket(
     bounds = df.groupBy(*keys).agg(
         F.percentile_approx(F.col(key), probs, 10000).alias("_bounds")
     )
-    out = bucket_below(df.join(bounds, keys, "left"), "_bounds", key, buckets - 1, name)
+    out = bucket_below(df.join(F.broadcast(bounds), keys, "left"), "_bounds", key, buckets - 1, name)
     return out.drop("_bounds", "_all")
 
 

@@ -90,20 +90,15 @@ def padded_streaks(
     return step.withColumn("streak_len", length.cast("int")).drop("_rn", "_li")
 
 
-def streak_stats(streaks: DataFrame, date: str = DATE, exact: bool = False) -> DataFrame:
+def streak_stats(streaks: DataFrame, date: str = DATE) -> DataFrame:
     """Average and median streak length per day, zero streaks included.
 
-    The median is an observed value (the lower median). By default it is
-    ``percentile_approx`` (a mergeable sketch: rank error at most n / 10000,
-    exact below 10,000 rows a day); ``exact=True`` uses ``percentile_disc``.
+    The median is an observed value (the lower median). It is exact: the
+    aggregate keeps one count per distinct streak length.
     """
-    if exact:
-        med = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY streak_len)")
-    else:
-        med = F.percentile_approx("streak_len", 0.5, 10000)
     return streaks.groupBy(date).agg(
         F.avg("streak_len").alias("avg_streak"),
-        med.cast("int").alias("median_streak"),
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY streak_len)").cast("int").alias("median_streak"),
     )
 
 

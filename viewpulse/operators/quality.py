@@ -29,8 +29,15 @@ def _rules() -> dict[str, Column]:
 # The four rule names, in report order.
 RULES = ("valid_domain", "positive_views", "not_null_domain", "not_null_timestamp")
 
-# Quarantine reasons in order of precedence: the first that holds is kept.
-QUARANTINE_REASONS = ("null_domain", "invalid_domain", "negative_views", "null_timestamp")
+def _reasons() -> dict[str, Column]:
+    """Why a row is quarantined; the first reason that holds counts."""
+    rules = _rules()
+    return {
+        "null_domain": ~rules["not_null_domain"],
+        "invalid_domain": ~rules["valid_domain"],
+        "negative_views": ~rules["positive_views"],
+        "null_timestamp": ~rules["not_null_timestamp"],
+    }
 
 
 def expectation_metrics(parsed: DataFrame) -> DataFrame:
@@ -52,16 +59,6 @@ def expectation_metrics(parsed: DataFrame) -> DataFrame:
     return agg.select(F.inline(rows))
 
 
-def observe_expectations(parsed: DataFrame, name: str = "expectations") -> DataFrame:
-    """Attach the rule counts as observed metrics (works on streams too)."""
-    rules = _rules()
-    return parsed.observe(
-        name,
-        F.count(F.lit(1)).alias("rows"),
-        *[F.count_if(F.coalesce(c, F.lit(False))).alias(f"{n}_passed") for n, c in rules.items()],
-    )
-
-
 def row_count(df: DataFrame) -> DataFrame:
     """Table cardinality as a one-row DataFrame (``rows``)."""
     return df.agg(F.count(F.lit(1)).cast("long").alias("rows"))
@@ -79,21 +76,12 @@ def quarantine_rows(parsed: DataFrame) -> DataFrame:
     """Rows failing a rule, with the first failing reason as ``dq_reason``.
 
     By design a row whose count is NULL but whose other checks pass is
-    neither clean nor quarantined (the silver tables keep that behaviour);
-    use
+    neither clean nor quarantined (the silver tables keep that behaviour); use
     :func:`viewpulse.operators.parsing.strict_line_routing` to route every
     line.
     """
-    code, views, ts = F.col("domain_code"), F.col("count_views"), F.col("event_timestamp")
-    bad = code.isNull() | ~valid_domain(code) | (views < 0) | ts.isNull()
-    reason = (
-        F.when(code.isNull(), "null_domain")
-        .when(~valid_domain(code), "invalid_domain")
-        .when(views < 0, "negative_views")
-        .when(ts.isNull(), "null_timestamp")
-        .otherwise("unknown_dq_failure")
-    )
-    return parsed.filter(bad).withColumn("dq_reason", reason)
+    first = F.coalesce(*[F.when(failed, F.lit(name)) for name, failed in _reasons().items()])
+    return parsed.withColumn("dq_reason", first).filter("dq_reason is not null")
 
 
 def quality_report(clean: DataFrame, run_id: str, now: datetime, table_name: str = CLEAN_TABLE) -> DataFrame:

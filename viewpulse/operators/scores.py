@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewpulse.functions.columns import monday_of, ratio, ratio_or_zero
-from viewpulse.functions.running import DEFAULT_BUCKETS, cumulative_sums, quantile_bucket
+from viewpulse.functions.running import DEFAULT_BUCKETS, bucket_below, cumulative_sums, quantile_bucket
 
 GROUP = ("model_version",)
 SCORE, LABEL = "risk_score", "churn"
@@ -72,7 +72,8 @@ def score_curve(
     totals = points.groupBy(*g).agg(
         F.sum("pos").cast("long").alias("P"), F.sum("neg").cast("long").alias("N")
     )
-    return cum.join(totals, g)
+    # One row per group: sent to the points, which stay where they are.
+    return cum.join(F.broadcast(totals), g)
 
 
 def pr_curve(curve: DataFrame, group: Sequence[str] = GROUP, score: str = SCORE) -> DataFrame:
@@ -166,7 +167,7 @@ def best_f1_threshold(
     else:
         lower = (
             with_f1.select(*g, score)
-            .join(best.select(*g, "_best_score"), g)
+            .join(F.broadcast(best.select(*g, "_best_score")), g)
             .filter(F.col(score) < F.col("_best_score"))
             .groupBy(*g)
             .agg(F.max(score).alias("_below"))
@@ -187,7 +188,7 @@ def apply_threshold(valid: DataFrame, thresholds: DataFrame, group: Sequence[str
 
     ``thresholds`` has one row per group (a dimension, not a fact table).
     """
-    return valid.join(thresholds.select(*group, "threshold"), list(group), "left").select(
+    return valid.join(F.broadcast(thresholds.select(*group, "threshold")), list(group), "left").select(
         *valid.columns,
         "threshold",
         F.when(F.col(score) >= F.col("threshold"), 1).otherwise(0).cast("int").alias("predicted_churn"),
@@ -271,14 +272,23 @@ def score_histogram(valid: DataFrame, bins: int = 50, group: Sequence[str] = GRO
     )
 
 
-def approx_roc_auc(valid: DataFrame, bins: int = 10000, group: Sequence[str] = GROUP,
+def approx_roc_auc(valid: DataFrame, bins: int = 1000, group: Sequence[str] = GROUP,
                    score: str = SCORE, label: str = LABEL) -> DataFrame:
-    """ROC AUC from scores binned on [0, 1]: one aggregate to at most
-    ``bins`` rows per group, then a window over that bounded table. Pairs in
-    one bin count as ties; counts of positives and negatives are exact."""
-    s = F.col(score)
-    b = F.least(F.floor(s * bins), F.lit(bins - 1)).cast("int")
-    hist = valid.groupBy(*group, b.alias("_bin")).agg(
+    """ROC AUC from binned scores: one aggregate to a bounded table per group,
+    then a window over that table.
+
+    Bins lie between quantiles of the positives' scores, and each quantile is
+    a bin of its own. Pairs in one bin count as ties, so the error is at most
+    half of the positives' share in a bin, however closely scores are packed.
+    """
+    probs = F.array(*[F.lit(i / bins) for i in range(bins + 1)])
+    bounds = valid.filter(F.col(label) == 1).groupBy(*group).agg(
+        F.percentile_approx(score, probs, 10 * bins).alias("_bounds")
+    )
+    placed = bucket_below(valid.join(F.broadcast(bounds), list(group), "left"), "_bounds", score, bins + 1, "_below")
+    at_bound = F.coalesce(F.get("_bounds", F.col("_below")) == F.col(score), F.lit(False))
+    b = 2 * F.col("_below") + at_bound.cast("int")
+    hist = placed.groupBy(*group, b.alias("_bin")).agg(
         F.count_if(F.col(label) == 1).cast("long").alias("pos"),
         F.count_if(F.col(label) != 1).cast("long").alias("neg"),
     )

@@ -54,4 +54,4 @@ def keep(spark: SparkSession, df: DataFrame, path: str, partition_by=()) -> Data
     lost executor never recomputes the upstream shuffles.
     """
     replace_table(df, path, partition_by)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

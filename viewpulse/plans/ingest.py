@@ -76,11 +76,17 @@ def daily_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def quality_report(
-    spark: SparkSession, data_dir: str, run_id: str = BACKFILL_RUN_ID, now: datetime | None = None
+    spark: SparkSession, data_dir: str, run_id: str = BACKFILL_RUN_ID, now: datetime | None = None,
+    out_dir: str | None = None,
 ) -> DataFrame:
-    """One report row with the clean row count as JSON, run id and time."""
+    """One report row with the clean row count as JSON, run id and time.
+
+    The row is kept under ``out_dir/dq_reports``, once per run: repeating a
+    run replaces its row.
+    """
     now = now or datetime.now(timezone.utc)
-    return quality.quality_report(clean_rows(spark, data_dir, run_id), run_id, now)
+    report = quality.quality_report(clean_rows(spark, data_dir, run_id), run_id, now)
+    return keep(spark, report, f"{output_dir(spark, out_dir, 'quality_report')}/dq_reports/run={run_id}")
 
 
 def quarantine_reason_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ The feature table is written once per run and read back, so the many fits
 of a grid search start from stored columns instead of recomputing the
 padding and label windows. Tuning results, the final model and its scored
 rows are kept under the job's output folder and reused by the jobs that
-depend on them within the same process.
+depend on them within the same process, as long as the daily table is the same.
 """
 
 from __future__ import annotations
@@ -27,6 +27,14 @@ _LOCK = threading.Lock()
 _MEMO: dict[tuple, object] = {}
 
 
+def _source(spark: SparkSession, data_dir: str) -> tuple:
+    """The daily table as it is now: results are reused only while it stays
+    the same."""
+    rows = daily_history(spark, data_dir)
+    now = rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(20,0)"))).first()
+    return (os.path.abspath(data_dir), *now)
+
+
 def _memo(key: tuple, make):
     with _LOCK:
         if key in _MEMO:
@@ -73,7 +81,7 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _workdir(spark: SparkSession, data_dir: str) -> str:
     """One output folder per data folder and process, shared by the jobs."""
-    return _memo(("workdir", os.path.abspath(data_dir)), lambda: output_dir(spark, None, "modelling"))
+    return _memo(("workdir", _source(spark, data_dir)), lambda: output_dir(spark, None, "modelling"))
 
 
 def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +110,7 @@ def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
         keep(spark, weighted, path)
         return path
 
-    return spark.read.parquet(_memo(("training", os.path.abspath(data_dir)), make))
+    return spark.read.parquet(_memo(("training", _source(spark, data_dir)), make))
 
 
 # ---------------------------------------------------------------- tuning
@@ -151,7 +159,8 @@ def round_series(spark: SparkSession, data_dir: str, weighted: bool, settings: l
     cut by the patience rule. Fits what is not yet fitted, all folds and
     settings concurrently; results are stored and reused."""
     out = _workdir(spark, data_dir)
-    todo = [i for i in settings if ("rounds", os.path.abspath(data_dir), weighted, i) not in _MEMO]
+    source = _source(spark, data_dir)
+    todo = [i for i in settings if ("rounds", source, weighted, i) not in _MEMO]
     if todo:
         train = training_table(spark, data_dir)
         assembled = sized(model.assemble(train).select("features", "label", "weight", "fold")).cache()
@@ -175,9 +184,9 @@ def round_series(spark: SparkSession, data_dir: str, weighted: bool, settings: l
         path = f"{out}/rounds_{tag}_{'_'.join(map(str, todo))}"
         keep(spark, stopped, path)
         for i in todo:
-            _MEMO[("rounds", os.path.abspath(data_dir), weighted, i)] = path
+            _MEMO[("rounds", source, weighted, i)] = path
     frames = [
-        spark.read.parquet(_MEMO[("rounds", os.path.abspath(data_dir), weighted, i)]).where(F.col("setting") == i)
+        spark.read.parquet(_MEMO[("rounds", source, weighted, i)]).where(F.col("setting") == i)
         for i in settings
     ]
     result = frames[0]
@@ -256,7 +265,7 @@ def _final(spark: SparkSession, data_dir: str):
         keep(spark, scored, f"{out}/scored")
         return fitted, trees, f"{out}/scored"
 
-    return _memo(("final", os.path.abspath(data_dir)), make)
+    return _memo(("final", _source(spark, data_dir)), make)
 
 
 PREDICTION_COLUMNS = [
@@ -280,14 +289,15 @@ def prediction_table(scored: DataFrame, threshold: float = 0.5) -> DataFrame:
 def churn_model_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Tune, fit, score, evaluate (in-sample), explain and publish.
 
-    Writes under ``out_dir`` (or the run's folder): ``tuning``,
+    Writes under ``out_dir`` (or the run's folder): ``model``, ``tuning``,
     ``evaluation`` (AUC, AP, suggested threshold, all marked in-sample),
     ``confusion``, ``classification_report``, ``contributions`` and the
     published ``predictions`` table, which accepts new columns.
     """
     out = out_dir or _workdir(spark, data_dir)
     keep(spark, tune_by_ap(spark, data_dir), f"{out}/tuning")
-    _, trees, scored_path = _final(spark, data_dir)
+    fitted, trees, scored_path = _final(spark, data_dir)
+    fitted.write().overwrite().save(f"{out}/model")
     scored = spark.read.parquet(scored_path)
 
     evals = scored.select(F.lit("in_sample").alias("evaluation"), F.col("risk_score"), F.col("churn"))
@@ -330,7 +340,7 @@ def shap_values(spark: SparkSession, data_dir: str) -> DataFrame:
         keep(spark, long, path)
         return path
 
-    return spark.read.parquet(_memo(("shap", os.path.abspath(data_dir)), make))
+    return spark.read.parquet(_memo(("shap", _source(spark, data_dir)), make))
 
 
 def shap_importance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ REBUILT = ("daily", "padded", "labelled", "retention")
 def _rebuild(spark: SparkSession, layout: Layout, name: str, df: DataFrame, partition_by=()) -> DataFrame:
     path = layout.table(name)
     replace_table(df, path, partition_by)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def refresh_all(
@@ -42,22 +42,21 @@ def refresh_all(
 ) -> DataFrame:
     """Run the whole refresh and return the labelled table.
 
-    ``reset`` names tables to start over: each gets a fresh output folder
-    and checkpoint (see :class:`viewpulse.streaming.layout.Layout`).
+    ``reset`` names tables to start over: each, and all made from it, gets a
+    fresh output folder and checkpoint (see :class:`viewpulse.streaming.layout.Layout`).
     """
     run_id = run_id or str(uuid.uuid4())
     now = now or datetime.now(timezone.utc)
     layout = Layout(spark, root)
-    for name in reset:
-        layout.reset(name)
+    layout.reset(*reset)
 
     jobs.ingest_raw_logs(spark, landing, layout, mount, max_files_per_trigger)
     jobs.clean_log_rows(spark, layout, run_id, max_files_per_trigger)
     jobs.quarantine_log_rows(spark, layout, run_id, max_files_per_trigger)
 
-    clean = spark.read.parquet(layout.table("clean"))
+    clean = spark.read.schema(jobs.CLEAN_SCHEMA).parquet(layout.folder("clean"))
     report = quality.quality_report(clean, run_id, now)
-    report.write.mode("append").parquet(layout.table("dq_reports"))
+    report.write.mode("overwrite").parquet(f"{layout.folder('dq_reports')}/run={run_id}")
 
     daily = _rebuild(spark, layout, "daily", timeseries.daily_rollup(clean), ["event_date"])
     padded = _rebuild(spark, layout, "padded", timeseries.fill_gaps(daily))

@@ -38,14 +38,12 @@ def replace_table(
 ) -> str:
     """Create or replace a derived table at ``path``; returns the path.
 
-    With ``partition_by`` and ``cluster`` the rows are first hash-partitioned
-    on the partition columns, so each table partition is written by one task
-    as one file instead of one small file per task. Gold tables hold one row
-    per entity and day, so a day is small; pass ``cluster=False`` for tables
-    whose partitions are too large for one task.
+    With ``partition_by`` and ``cluster`` the rows of a table partition are
+    first brought together, so that it gets few files instead of one per task.
+    Spark spreads a partition that is large over several tasks.
     """
     if partition_by and cluster:
-        df = df.repartition(*partition_by)
+        df = df.hint("rebalance", *[F.col(c) for c in partition_by])
     writer = df.write.format(fmt).mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -9,13 +9,12 @@ log, so no row is written twice.
 * bronze:     landed text files -> append-only ``bronze`` table
 * silver:     bronze -> ``clean`` (partitioned by event date) and, from an
               independent stream of the same bronze, ``quarantine``
-* daily:      clean -> ``daily`` kept current by a stateful aggregation
-* merge:      clean -> additions to an existing daily table, per file once
+* daily:      clean -> daily totals per batch, summed when read
+* merge:      the same, on top of an existing daily table
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +25,7 @@ from pyspark.sql.types import (
 
 from viewpulse.operators import parsing, quality, timeseries
 from viewpulse.sources.logs import read_log_stream
-from viewpulse.streaming.layout import Layout, exists, remove_own
+from viewpulse.streaming.layout import Layout, exists
 
 BRONZE_SCHEMA = StructType([
     StructField("value", StringType()),
@@ -70,44 +69,45 @@ def ingest_raw_logs(
 
 
 def read_bronze_stream(spark: SparkSession, layout: Layout) -> DataFrame:
-    return spark.readStream.schema(BRONZE_SCHEMA).parquet(layout.table("bronze"))
+    return spark.readStream.schema(BRONZE_SCHEMA).parquet(layout.folder("bronze"))
 
 
 def clean_log_rows(spark: SparkSession, layout: Layout, run_id: str, max_files_per_trigger: int | None = None):
     """Parse new bronze rows and append the clean ones, partitioned by date.
 
-    The four rule counts of every micro-batch are observed on all parsed
-    rows (before the filter) and appended to the ``expectations`` table.
+    A stream of its own counts the four rules over all parsed rows.
     """
     reader = spark.readStream.schema(BRONZE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    parsed = parsing.parse_log_lines(reader.parquet(layout.table("bronze")), run_id)
-    observed = quality.observe_expectations(parsed)
-    clean = quality.clean_rows(observed).select(*parsing.PARSED_COLUMNS)
+    parsed = parsing.parse_log_lines(reader.parquet(layout.folder("bronze")), run_id)
+    clean = quality.clean_rows(parsed).select(*parsing.PARSED_COLUMNS)
     writer = (
         clean.writeStream.format("parquet").outputMode("append")
         .partitionBy(DATE).option("path", layout.table("clean"))
     )
     q = _run(writer, layout.checkpoint("clean"))
-    _record_expectations(spark, layout, q, run_id)
+    record_expectations(spark, layout, run_id, max_files_per_trigger)
     return q
 
 
-def _record_expectations(spark: SparkSession, layout: Layout, query, run_id: str) -> None:
-    rows = []
-    for p in query.recentProgress:
-        m = p.observedMetrics.get("expectations") if p.observedMetrics else None
-        if m is None or not m["rows"]:
-            continue
-        for rule in quality.RULES:
-            passed = int(m[f"{rule}_passed"])
-            rows.append((run_id, int(p.batchId), rule, passed, int(m["rows"]) - passed))
-    if rows:
-        df = spark.createDataFrame(
-            rows, "run_id string, batch_id long, rule string, passed long, failed long"
-        )
-        df.write.mode("append").parquet(layout.table("expectations"))
+def record_expectations(spark: SparkSession, layout: Layout, run_id: str, max_files_per_trigger: int | None = None):
+    """Add the rule counts of new bronze rows to the ``expectations`` table.
+
+    Each micro-batch has a folder of its own, named by its id: a batch that is
+    repeated after a failure writes the same counts in the same place.
+    """
+    path = layout.folder("expectations")
+
+    def record(batch: DataFrame, batch_id: int) -> None:
+        counts = quality.expectation_metrics(batch).withColumn("run_id", F.lit(run_id))
+        counts.coalesce(1).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+
+    reader = spark.readStream.schema(BRONZE_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    parsed = parsing.parse_log_lines(reader.parquet(layout.folder("bronze")), run_id)
+    return _run(parsed.writeStream.foreachBatch(record), layout.checkpoint("expectations"))
 
 
 def quarantine_log_rows(spark: SparkSession, layout: Layout, run_id: str, max_files_per_trigger: int | None = None):
@@ -116,114 +116,62 @@ def quarantine_log_rows(spark: SparkSession, layout: Layout, run_id: str, max_fi
     reader = spark.readStream.schema(BRONZE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    parsed = parsing.parse_log_lines(reader.parquet(layout.table("bronze")), run_id)
+    parsed = parsing.parse_log_lines(reader.parquet(layout.folder("bronze")), run_id)
     bad = quality.quarantine_rows(parsed).select(*parsing.PARSED_COLUMNS, "dq_reason")
     writer = bad.writeStream.format("parquet").outputMode("append").option("path", layout.table("quarantine"))
     return _run(writer, layout.checkpoint("quarantine"))
 
 
-def _dynamic_overwrite(df: DataFrame, path: str) -> None:
-    """Replace only the event-date partitions present in ``df``; one file
-    per date, since a daily partition holds one row per domain."""
-    (df.repartition(DATE).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(DATE).parquet(path))
-
-
-def _upsert_totals(spark: SparkSession, layout: Layout, table: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch sink: replace the rows of updated keys with new totals.
+def _add_totals(path: str) -> Callable[[DataFrame, int], None]:
+    """foreachBatch sink: the batch's daily totals, in a folder named by its id.
 
-    Only the event-date partitions touched by the batch are rewritten. The
-    batch carries absolute totals from the state store, so replaying a batch
-    after a failure writes the same rows again.
+    Nothing that was written before is touched, and a batch that is repeated
+    after a failure writes the same totals in the same place, so views are
+    neither lost nor counted twice.
     """
-    path = layout.table(table)
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        updates = batch.select(KEY, DATE, F.col(VALUE).cast("long").alias(VALUE))
-        if not exists(spark, path):
-            updates.repartition(DATE).write.partitionBy(DATE).parquet(path)
-            return
-        dates = [r[0] for r in updates.select(DATE).distinct().collect()]
-        if not dates:
-            return
-        current = spark.read.parquet(path).where(F.col(DATE).isin(dates)).select(KEY, DATE, VALUE)
-        kept = current.join(updates.select(KEY, DATE), [KEY, DATE], "left_anti")
-        staged = layout.staging(table, f"{batch_id}-{uuid.uuid4().hex}")
-        kept.unionByName(updates).repartition(DATE).write.partitionBy(DATE).parquet(staged)
-        _dynamic_overwrite(spark.read.parquet(staged), path)
-        remove_own(spark, staged)
-
-    return upsert
 
+    def add(batch: DataFrame, batch_id: int) -> None:
+        timeseries.daily_rollup(batch).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
-def streaming_daily_rollup(spark: SparkSession, layout: Layout, max_files_per_trigger: int | None = None):
-    """Keep per-domain daily totals current from the clean stream.
+    return add
 
-    A stateful aggregation without a watermark: no day is ever closed, so a
-    file arriving days late still adds to its own event date. The state holds
-    one running total per (domain, day), the size of the daily table itself.
-    """
+
+def _follow_clean(spark: SparkSession, layout: Layout, table: str, max_files_per_trigger: int | None):
     reader = spark.readStream.schema(CLEAN_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    totals = timeseries.daily_rollup(reader.parquet(layout.table("clean")))
-    writer = totals.writeStream.outputMode("update").foreachBatch(_upsert_totals(spark, layout, "daily_live"))
-    return _run(writer, layout.checkpoint("daily_live"))
+    rows = reader.parquet(layout.folder("clean"))
+    return _run(rows.writeStream.foreachBatch(_add_totals(layout.folder(table))), layout.checkpoint(table))
 
 
-def _add_partitions(spark: SparkSession, layout: Layout, table: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch sink: add a batch's daily totals into the daily table.
+def streaming_daily_rollup(spark: SparkSession, layout: Layout, max_files_per_trigger: int | None = None):
+    """Keep per-domain daily totals current from the clean stream.
 
-    Each rewritten date partition records the batch that wrote it in
-    ``_merge_batch``; a replayed batch skips dates it has already merged, so
-    a file's views are added once even across failures.
+    No day is ever closed: a file that arrives days late adds to its own event
+    date. Read the totals with :func:`read_daily`.
     """
-    path = layout.table(table)
-
-    def add(batch: DataFrame, batch_id: int) -> None:
-        delta = timeseries.daily_rollup(batch)
-        dates = [r[0] for r in delta.select(DATE).distinct().collect()]
-        if not dates:
-            return
-        current = spark.read.parquet(path).where(F.col(DATE).isin(dates))
-        done = [r[0] for r in current.where(F.col("_merge_batch") >= batch_id).select(DATE).distinct().collect()]
-        todo = [d for d in dates if d not in set(done)]
-        if not todo:
-            return
-        merged = timeseries.merge_daily(
-            current.where(F.col(DATE).isin(todo)), delta.where(F.col(DATE).isin(todo))
-        ).withColumn("_merge_batch", F.lit(batch_id).cast("long"))
-        staged = layout.staging(table, f"{batch_id}-{uuid.uuid4().hex}")
-        merged.repartition(DATE).write.partitionBy(DATE).parquet(staged)
-        _dynamic_overwrite(spark.read.parquet(staged), path)
-        remove_own(spark, staged)
-
-    return add
+    return _follow_clean(spark, layout, "daily_live", max_files_per_trigger)
 
 
 def seed_daily(spark: SparkSession, layout: Layout, history: DataFrame, table: str = "daily_merged") -> str:
     """Start a mergeable daily table from an existing one (once)."""
-    path = layout.table(table)
-    if not exists(spark, path):
-        (history.select(KEY, DATE, VALUE).withColumn("_merge_batch", F.lit(-1).cast("long"))
-         .repartition(DATE).write.partitionBy(DATE).parquet(path))
+    path = layout.folder(table)
+    if not exists(spark, f"{path}/batch=-1/_SUCCESS"):
+        history.select(KEY, DATE, VALUE).write.mode("overwrite").parquet(f"{path}/batch=-1")
     return path
 
 
 def merge_new_daily(spark: SparkSession, layout: Layout, table: str = "daily_merged",
                     max_files_per_trigger: int | None = None):
-    """Add the daily totals of newly cleaned rows into the daily table.
+    """Add the daily totals of newly cleaned rows to the daily table.
 
-    The clean stream's checkpoint remembers which files were merged, so
-    running again over the same files adds nothing.
+    The checkpoint remembers which files were merged, so running again over
+    the same files adds nothing.
     """
-    reader = spark.readStream.schema(CLEAN_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    rows = reader.parquet(layout.table("clean"))
-    writer = rows.writeStream.foreachBatch(_add_partitions(spark, layout, table))
-    return _run(writer, layout.checkpoint(f"{table}_merge"))
+    return _follow_clean(spark, layout, table, max_files_per_trigger)
 
 
 def read_daily(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(KEY, DATE, VALUE)
+    """Total views per domain and day over all batches written under ``path``."""
+    schema = StructType([StructField(KEY, StringType()), StructField(DATE, DateType()), StructField(VALUE, LongType())])
+    return timeseries.daily_rollup(spark.read.schema(schema).parquet(path))

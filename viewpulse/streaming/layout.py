@@ -24,11 +24,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def remove_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder this process created in the same run (staging only)."""
-    fs, p = _fs(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
+#: What is made from a table, and starts over with it.
+DEPENDENTS = {
+    "bronze": ("clean", "quarantine", "expectations"),
+    "clean": ("daily_live", "daily_merged"),
+}
 
 
 class Layout:
@@ -59,9 +59,20 @@ class Layout:
     def checkpoint(self, name: str) -> str:
         return f"{self.root}/checkpoints/{name}.v{self._current(name)}"
 
-    def reset(self, name: str) -> None:
-        """Start the table over in a new generation (output and checkpoint)."""
-        self._gen[name] = self._current(name) + 1
-
-    def staging(self, name: str, tag: str) -> str:
-        return f"{self.root}/staging/{name}/{tag}"
+    def folder(self, name: str) -> str:
+        """The table's folder, made if it isn't there yet."""
+        path = self.table(name)
+        fs, p = _fs(self.spark, path)
+        fs.mkdirs(p)
+        return path
+
+    def reset(self, *names: str) -> None:
+        """Start tables over in a new generation, with all that depends on
+        them. The new folders are made at once, so a run that stops early
+        is followed by one that carries on with the same choice."""
+        todo = set(names)
+        while more := {d for n in todo for d in DEPENDENTS.get(n, ())} - todo:
+            todo |= more
+        for name in sorted(todo):
+            self._gen[name] = self._current(name) + 1
+            self.folder(name)
