@@ -9,6 +9,7 @@ import pytest
 from tests.compare import assert_same
 from viewpulse.plans import exploration as ex
 from viewpulse.plans import labelling as lb
+from viewpulse.plans import modelling as ml
 
 CASES = [
     (ex.daily_views, ex.DAILY_VIEWS_SQL),
@@ -37,6 +38,9 @@ CASES = [
     (lb.date_spine, lb.DATE_SPINE_SQL),
     (lb.fill_gaps, lb.FILL_GAPS_SQL),
     (lb.missing_dates_summary, lb.MISSING_DATES_SUMMARY_SQL),
+    (lb.domain_churn_history, lb.DOMAIN_CHURN_HISTORY_SQL),
+    (lb.monthly_domain_movement, lb.MONTHLY_DOMAIN_MOVEMENT_SQL),
+    (ml.decode_labels, ml.DECODE_LABELS_SQL),
     (lb.churn_labels, lb.CHURN_LABELS_SQL),
     (lb.churn_labels_full_windows, lb.CHURN_LABELS_FULL_WINDOWS_SQL),
     (lb.churn_retention, lb.CHURN_RETENTION_SQL),

@@ -19,6 +19,7 @@ CASES = [
     (ig.late_file_report, ig.LATE_FILE_REPORT_SQL),
     (ig.daily_rollup, ig.DAILY_ROLLUP_SQL),
     (ig.daily_history_merge_batch, ig.DAILY_HISTORY_MERGE_SQL),
+    (ig.redelivered_files, ig.REDELIVERED_FILES_SQL),
     (ig.quarantine_reason_summary, ig.QUARANTINE_REASON_SUMMARY_SQL),
 ]
 

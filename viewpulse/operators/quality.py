@@ -138,3 +138,28 @@ def reason_summary(routed: DataFrame) -> DataFrame:
     per = routed.groupBy("event_date", reason.alias("dq_reason")).agg(F.count(F.lit(1)).cast("long").alias("lines"))
     day = Window.partitionBy("event_date")
     return per.withColumn("share_of_day", F.col("lines") / F.sum("lines").over(day))
+
+
+def redelivered_files(lines: DataFrame, clean: DataFrame) -> DataFrame:
+    """Files that hold the same lines, under the same name, as an earlier one.
+
+    One row per delivery after the first, with the views that its clean rows
+    add to the daily totals once more. Files are compared by their distinct
+    lines: number and sums of two hashes, which no order or repeat changes.
+    """
+    big = lambda c: F.sum(F.col(c).cast("decimal(20,0)"))
+    files = (
+        lines.groupBy("source_path", F.xxhash64("value").alias("h1"), F.xxhash64(F.lit(1), "value").alias("h2"))
+        .agg(F.count(F.lit(1)).alias("n"), F.min("arrived_at").alias("arrived_at"))
+        .groupBy("source_path")
+        .agg(F.min("arrived_at").alias("arrived_at"), F.sum("n").cast("long").alias("line_count"),
+             F.struct(F.count(F.lit(1)), big("h1"), big("h2")).alias("content"))
+        .withColumn("name", F.substring_index("source_path", "/", -1))
+    )
+    same = Window.partitionBy("name", "content").orderBy("arrived_at", "source_path")
+    again = files.withColumn("first_path", F.first("source_path").over(same)).filter("first_path != source_path")
+    views = clean.groupBy(F.col("file_path").alias("source_path")).agg(F.sum("count_views").alias("views"))
+    return again.join(views, "source_path", "left").select(
+        "source_path", "first_path", "arrived_at", "line_count",
+        F.coalesce("views", F.lit(0)).cast("long").alias("doubled_views"),
+    )

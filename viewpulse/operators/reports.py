@@ -7,7 +7,7 @@ entity and week), which bounds the work per key by the calendar.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewpulse.functions.columns import monday_of, ratio
@@ -113,3 +113,54 @@ def churn_rate_by_weekday(retention: DataFrame, date: str = DATE) -> DataFrame:
         F.count(F.lit(1)).cast("long").alias("labelled_rows"),
         F.count_if(F.col("churn") == 1).cast("long").alias("churned_rows"),
     ).withColumn("churn_rate", ratio("churned_rows", "labelled_rows"))
+
+
+def churn_history(labelled: DataFrame, key: str = "domain_code", date: str = "event_date",
+                  label: str = "churn") -> DataFrame:
+    """Per entity: labelled days, flagged days and the longest run of
+    consecutive calendar days that are all flagged (0 when none is)."""
+    days = labelled.groupBy(key).agg(
+        F.count(F.lit(1)).cast("long").alias("labelled_days"),
+        F.count_if(F.col(label) == 1).cast("long").alias("flagged_days"),
+    )
+    # Within a run, date and row number rise together.
+    nr = F.row_number().over(Window.partitionBy(key).orderBy(date))
+    runs = labelled.filter(F.col(label) == 1).select(key, F.date_sub(date, nr).alias("run")).groupBy(key, "run").count()
+    longest = runs.groupBy(key).agg(F.max("count").cast("int").alias("longest"))
+    return days.join(longest, key, "left").select(
+        key, "labelled_days", "flagged_days", F.coalesce("longest", F.lit(0)).alias("longest_flagged_run")
+    )
+
+
+def monthly_movement(daily: DataFrame, key: str = "domain_code", date: str = "event_date",
+                     value: str = "count_views") -> DataFrame:
+    """Per calendar month: entities active, new, returning and lost.
+
+    An entity is active in a month with views. It is lost in the month after
+    its last active one, also when it never comes back. Months without rows
+    are included.
+    """
+    month = F.trunc(F.col(date), "month").alias("month_start")
+    active = daily.filter(F.col(value) > 0).select(key, month).distinct()
+    own = Window.partitionBy(key).orderBy("month_start")
+    last, following = F.lag("month_start").over(own), F.lead("month_start").over(own)
+    after = F.add_months("month_start", 1)
+    events = active.select(
+        "month_start", after.alias("after"),
+        last.isNull().alias("new"), (last < F.add_months("month_start", -1)).alias("returning"),
+        (following.isNull() | (following > after)).alias("leaves"),
+    )
+    counts = events.groupBy("month_start").agg(
+        F.count(F.lit(1)).alias("active"), F.count_if("new").alias("new"), F.count_if("returning").alias("returning")
+    )
+    lost = events.filter("leaves").groupBy(F.col("after").alias("month_start")).agg(F.count(F.lit(1)).alias("lost"))
+    span = daily.agg(F.trunc(F.min(date), "month").alias("a"), F.trunc(F.max(date), "month").alias("b")).filter("a is not null")
+    months = span.select(F.explode(F.sequence("a", "b", F.expr("interval 1 month"))).alias("month_start"))
+    count = lambda c: F.coalesce(c, F.lit(0)).cast("long")
+    # One row per calendar month.
+    before = F.lag(count("active")).over(Window.orderBy("month_start"))
+    return months.join(counts, "month_start", "left").join(lost, "month_start", "left").select(
+        "month_start", count("active").alias("active_domains"), count("new").alias("new_domains"),
+        count("returning").alias("returning_domains"), count("lost").alias("lost_domains"),
+        ratio(count("lost"), before).alias("churn_rate"),
+    )

@@ -54,6 +54,11 @@ def late_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.late_file_report(read_table(spark, data_dir, "log_lines"))
 
 
+def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files that were delivered again, and the views counted twice for them."""
+    return quality.redelivered_files(read_table(spark, data_dir, "log_lines"), clean_rows(spark, data_dir))
+
+
 def clean_rows(spark: SparkSession, data_dir: str, run_id: str = BACKFILL_RUN_ID) -> DataFrame:
     """Parsed rows passing the quality rules (batch backfill of silver)."""
     return quality.clean_rows(parsed_rows(spark, data_dir, run_id)).select(*parsing.PARSED_COLUMNS)
@@ -204,3 +209,15 @@ QUARANTINE_REASON_SUMMARY_SQL = (
     "COUNT(*) / CAST(SUM(COUNT(*)) OVER (PARTITION BY event_date) AS DOUBLE) AS share_of_day "
     "FROM strict GROUP BY 1, 2"
 )
+
+REDELIVERED_FILES_SQL = (
+    f"WITH {_CLEAN}, files AS (SELECT source_path, MIN(arrived_at) AS arrived_at, COUNT(*) AS line_count, "
+    "string_split(source_path, '/')[-1] AS name, list_sort(list(DISTINCT value)) AS content "
+    "FROM log_lines GROUP BY source_path), "
+    "ordered AS (SELECT *, FIRST_VALUE(source_path) OVER (PARTITION BY name, content "
+    "ORDER BY arrived_at, source_path) AS first_path FROM files), "
+    "views AS (SELECT file_path, SUM(count_views) AS v FROM clean GROUP BY file_path) "
+    "SELECT source_path, first_path, CAST(arrived_at AS TIMESTAMP) AS arrived_at, line_count, "
+    "CAST(COALESCE(v, 0) AS BIGINT) AS doubled_views "
+    "FROM ordered LEFT JOIN views ON file_path = source_path WHERE first_path <> source_path"
+)

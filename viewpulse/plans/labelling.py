@@ -65,6 +65,16 @@ def churn_labels_full_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled_rows(daily_history(spark, data_dir), full_windows=True)
 
 
+def domain_churn_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per domain: labelled and flagged days, and the longest flagged run."""
+    return reports.churn_history(labelled_rows(daily_history(spark, data_dir)))
+
+
+def monthly_domain_movement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month: domains active, new, returning and lost for good or a while."""
+    return reports.monthly_movement(daily_history(spark, data_dir))
+
+
 def churn_retention(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Retention view (labelled rows with join date), replaced under
     ``out_dir/retention``."""
@@ -223,3 +233,33 @@ CHURN_RATE_BY_WEEKDAY_SQL = (
 
 # Shared with the feature jobs, which start from the labelled rows.
 LABELLED_CTE = _LABELLED
+
+DOMAIN_CHURN_HISTORY_SQL = (
+    f"WITH {LABELLED_CTE}, flagged AS (SELECT domain_code, event_date - CAST(ROW_NUMBER() OVER "
+    "(PARTITION BY domain_code ORDER BY event_date) AS INTEGER) AS run FROM labelled WHERE churn = 1), "
+    "runs AS (SELECT domain_code, COUNT(*) AS n FROM flagged GROUP BY domain_code, run), "
+    "longest AS (SELECT domain_code, MAX(n) AS n FROM runs GROUP BY domain_code) "
+    "SELECT domain_code, COUNT(*) AS labelled_days, COUNT(*) FILTER (WHERE churn = 1) AS flagged_days, "
+    "CAST(COALESCE(MAX(longest.n), 0) AS INTEGER) AS longest_flagged_run "
+    "FROM labelled LEFT JOIN longest USING (domain_code) GROUP BY domain_code"
+)
+
+MONTHLY_DOMAIN_MOVEMENT_SQL = """
+WITH active AS (SELECT DISTINCT domain_code, CAST(date_trunc('month', event_date) AS DATE) AS m
+                FROM daily_history WHERE count_views > 0),
+months AS (SELECT CAST(unnest(generate_series(date_trunc('month', MIN(event_date)), date_trunc('month', MAX(event_date)),
+                                              INTERVAL 1 MONTH)) AS DATE) AS m FROM daily_history),
+counts AS (
+  SELECT months.m,
+    (SELECT COUNT(*) FROM active a WHERE a.m = months.m) AS active_domains,
+    (SELECT COUNT(*) FROM active a WHERE a.m = months.m AND NOT EXISTS (
+       SELECT 1 FROM active b WHERE b.domain_code = a.domain_code AND b.m < a.m)) AS new_domains,
+    (SELECT COUNT(*) FROM active a WHERE a.m = months.m - INTERVAL 1 MONTH AND NOT EXISTS (
+       SELECT 1 FROM active b WHERE b.domain_code = a.domain_code AND b.m = a.m + INTERVAL 1 MONTH)) AS lost_domains
+  FROM months),
+steps AS (SELECT *, LAG(active_domains) OVER (ORDER BY m) AS before FROM counts)
+SELECT m AS month_start, active_domains, new_domains,
+  CAST(active_domains - COALESCE(before, 0) + lost_domains - new_domains AS BIGINT) AS returning_domains,
+  lost_domains, lost_domains / CAST(NULLIF(before, 0) AS DOUBLE) AS churn_rate
+FROM steps
+"""

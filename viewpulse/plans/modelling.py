@@ -68,6 +68,13 @@ def model_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.model_features(lab, features.code_dictionary(lab))
 
 
+def decode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model features with the original domain codes beside the encoded."""
+    lab = _labelled(spark, data_dir)
+    dictionary = features.code_dictionary(lab)
+    return features.decode_labels(features.model_features(lab, dictionary), dictionary)
+
+
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positive and negative labels and the positive-class weight."""
     return features.class_balance(_labelled(spark, data_dir))
@@ -423,6 +430,8 @@ MODEL_FEATURES_SQL = (
     "l.churn FROM labelled l JOIN dict d ON d.original = l.domain_code"
 )
 
+DECODE_LABELS_SQL = MODEL_FEATURES_SQL.replace("l.churn FROM", "l.churn, d.original AS domain_code_original FROM")
+
 CLASS_BALANCE_SQL = (
     f"WITH {LABELLED_CTE} SELECT CAST(SUM(CASE WHEN churn = 1 THEN 1 ELSE 0 END) AS BIGINT) AS pos, "
     "CAST(SUM(CASE WHEN churn = 0 THEN 1 ELSE 0 END) AS BIGINT) AS neg, "
