@@ -65,6 +65,27 @@ def label_churn(
     return labelled.filter(keep).drop("_n_past")
 
 
+def last_days(
+    padded: DataFrame, days: int = PAST_DAYS, factor: float = DIP_FACTOR,
+    key: str = KEY, date: str = DATE, value: str = VALUE,
+) -> DataFrame:
+    """Each entity's last day, with the average of the days before and the
+    threshold as :func:`label_churn` computes them.
+
+    Only entities that have a labelled day are listed: those with three or
+    more days. Their last one has no outcome yet.
+    """
+    w = Window.partitionBy(key).orderBy(date)
+    average = F.avg(value).over(w.rowsBetween(-days, -1))
+    rows = padded.select(
+        key, date, F.col(value).cast("long").alias(value), average.alias("avg_views_past_3d"),
+        F.row_number().over(w).alias("_nr"), F.lead(date).over(w).alias("_next"),
+    )
+    return rows.filter("_next is null and _nr > 2").drop("_nr", "_next").withColumn(
+        "threshold", F.col("avg_views_past_3d") * F.lit(float(factor))
+    )
+
+
 def churn_retention(
     labelled: DataFrame, key: str = KEY, date: str = DATE, value: str = VALUE
 ) -> DataFrame:

@@ -50,25 +50,27 @@ def score_curve(
     and ``fp`` (rows at or above it), ``P`` and ``N`` (group totals).
 
     ``buckets`` quantile buckets split each group's order so that a group
-    holding a large share of the rows is ranked by many tasks. With
-    ``buckets <= 1`` each group is one window: use it only when there are
-    many groups of bounded size.
+    holding a large share of the rows is ranked by many tasks.
     """
-    g = list(group)
-    points = valid.groupBy(*g, score).agg(
+    points = valid.groupBy(*group, score).agg(
         F.count_if(F.col(label) == 1).cast("long").alias("pos"),
         F.count_if(F.col(label) != 1).cast("long").alias("neg"),
     )
-    if buckets <= 1:
-        # Many balanced groups (for example one per fold and boosting round):
-        # one window per group, each bounded by the group's size.
-        upto = Window.partitionBy(*g).orderBy(F.col(score).desc()).rowsBetween(Window.unboundedPreceding, 0)
-        cum = points.select("*", F.sum("pos").over(upto).alias("tp"), F.sum("neg").over(upto).alias("fp"))
-    else:
-        keyed = quantile_bucket(points.withColumn("_key", -F.col(score)), g, "_key", buckets)
-        cum = cumulative_sums(
-            keyed, g, [F.col(score).desc()], {"tp": "pos", "fp": "neg"}, "_bucket"
-        ).drop("_key", "_bucket")
+    return _ranked_points(points, list(group), score, buckets)
+
+
+def curve_of_points(points: DataFrame, group: Sequence[str], score: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """The curve table from counts ``pos`` and ``neg`` per group and score,
+    which may come in several parts."""
+    summed = points.groupBy(*group, score).agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
+    return _ranked_points(summed, list(group), score, buckets)
+
+
+def _ranked_points(points: DataFrame, g: list[str], score: str, buckets: int) -> DataFrame:
+    keyed = quantile_bucket(points.withColumn("_key", -F.col(score)), g, "_key", buckets)
+    cum = cumulative_sums(
+        keyed, g, [F.col(score).desc()], {"tp": "pos", "fp": "neg"}, "_bucket"
+    ).drop("_key", "_bucket")
     totals = points.groupBy(*g).agg(
         F.sum("pos").cast("long").alias("P"), F.sum("neg").cast("long").alias("N")
     )
@@ -134,6 +136,42 @@ def average_precision(curve: DataFrame, group: Sequence[str] = GROUP) -> DataFra
     return agg.select(*group, F.when(F.col("_P") > 0, F.col("_s") / F.col("_P")).alias("average_precision"))
 
 
+def areas(curve: DataFrame, group: Sequence[str] = GROUP) -> DataFrame:
+    """:func:`roc_auc` and :func:`average_precision` in one pass."""
+    precision = F.col("tp").cast("double") / (F.col("tp") + F.col("fp"))
+    pairs = F.sum(F.col("neg").cast("double") * (F.col("tp") - F.col("pos") / 2.0))
+    possible = F.first("P").cast("double") * F.first("N")
+    return curve.groupBy(*group).agg(
+        F.when(possible > 0, pairs / possible).alias("roc_auc"),
+        F.when(F.first("P") > 0, F.sum(F.col("pos") * precision) / F.first("P")).alias("average_precision"),
+    )
+
+
+def separation_by_column(rows: DataFrame, known: Sequence[str], future: Sequence[str], label: str = LABEL) -> DataFrame:
+    """ROC AUC of each column alone, and how far it is from telling nothing.
+
+    One row per column of ``known`` and ``future``: the latter look ahead of
+    the day that is scored. Rows where a column is NULL don't count for it; a
+    column without rows of both classes has no AUC.
+    """
+    entry = lambda c, ahead: F.struct(F.lit(c).alias("feature"), F.lit(ahead).alias("uses_future"))
+    columns = F.array(*[entry(c, False) for c in known], *[entry(c, True) for c in future])
+    values = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in [*known, *future]])
+    long = rows.select(label, F.inline(values)).filter("value is not null")
+    curve = score_curve(long, ["feature"], "value", label)
+    found = curve.groupBy("feature").agg((F.first("P") + F.first("N")).alias("n")).join(areas(curve, ["feature"]), "feature")
+    return rows.sparkSession.range(1).select(F.inline(columns)).join(found, "feature", "left").select(
+        "feature", "uses_future", F.coalesce("n", F.lit(0)).cast("long").alias("row_count"), "roc_auc",
+        F.abs(2 * F.col("roc_auc") - 1).alias("separation"),
+    )
+
+
+def ranked(rows: DataFrame, score: str, tie: str, name: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Add ``name``: 1 for the highest ``score``, equal ones by ``tie``."""
+    keyed = quantile_bucket(rows.withColumn("_key", -F.col(score)), [], "_key", buckets)
+    return cumulative_sums(keyed, [], [F.col("_key"), F.col(tie)], {name: F.lit(1).cast("long")}, "_bucket").drop("_key", "_bucket")
+
+
 def _f1(curve: DataFrame) -> DataFrame:
     p = ratio("tp", F.col("tp") + F.col("fp"))
     r = ratio("tp", "P")

@@ -1,48 +1,28 @@
 """Modelling jobs: features, folds, tuning, the churn model and explanations.
 
-The feature table is written once per run and read back, so the many fits
-of a grid search start from stored columns instead of recomputing the
-padding and label windows. Tuning results, the final model and its scored
-rows are kept under the job's output folder and reused by the jobs that
-depend on them within the same process, as long as the daily table is the same.
+A training run writes the feature table once and reads it back, so the many
+fits of a grid search start from stored columns instead of recomputing the
+padding and label windows. Each job takes the run to use, or the one of the
+daily table as it stands.
 """
 
 from __future__ import annotations
 
-import os
-import threading
+from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
+from functools import reduce
 
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from viewpulse.operators import explain, features, model, scores
+from viewpulse.operators import churn, explain, features, model, scores, timeseries
 from viewpulse.operators.features import FEATURES, LABEL
 from viewpulse.plans.common import daily_history, keep, output_dir
 from viewpulse.plans.labelling import LABELLED_CTE, labelled_rows
 from viewpulse.sources.tables import publish_table, reliable_checkpoint
 
 FOLDS = 5
-_LOCK = threading.Lock()
-_MEMO: dict[tuple, object] = {}
-
-
-def _source(spark: SparkSession, data_dir: str) -> tuple:
-    """The daily table as it is now: results are reused only while it stays
-    the same."""
-    rows = daily_history(spark, data_dir)
-    now = rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(20,0)"))).first()
-    return (os.path.abspath(data_dir), *now)
-
-
-def _memo(key: tuple, make):
-    with _LOCK:
-        if key in _MEMO:
-            return _MEMO[key]
-    value = make()
-    with _LOCK:
-        _MEMO[key] = value
-    return value
 
 
 # ---------------------------------------------------------------- features
@@ -85,166 +65,207 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     lab = _labelled(spark, data_dir).select("domain_code", "event_date", "churn")
     return features.stratified_folds(lab, k=FOLDS, seed=model.SEED)
 
+def feature_leakage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each column alone tells churn from non-churn, look-ahead
+    columns included: a value near 1 gives the label away."""
+    lab = _labelled(spark, data_dir)
+    rows = _with_features(lab, features.code_dictionary(lab))
+    return scores.separation_by_column(rows, FEATURES, features.FUTURE_COLUMNS)
 
-def _workdir(spark: SparkSession, data_dir: str) -> str:
-    """One output folder per data folder and process, shared by the jobs."""
-    return _memo(("workdir", _source(spark, data_dir)), lambda: output_dir(spark, None, "modelling"))
-
-
-def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Features, label, fold, class weight and the row keys, stored once.
 
-    The row keys (``domain_code_original``, ``event_date``) ride along so
-    that scores and contributions can be reported per domain-day.
-    """
-    out = _workdir(spark, data_dir)
-
-    def make() -> str:
-        lab = _labelled(spark, data_dir)
-        dictionary = features.code_dictionary(lab)
-        rows = features.stratified_folds(lab, k=FOLDS, seed=model.SEED)
-        base = rows.select(
-            F.col("domain_code").alias("domain_code_original"), "domain_code", "event_date",
-            "count_views", "avg_views_past_3d", "threshold", "churn", "fold",
-        )
-        coded = features.encode_labels(base, dictionary)
-        parts = coded.select("*", *features.calendar_parts(F.col("event_date"), "event_date"))
-        table = parts.select(
-            *FEATURES, F.col(LABEL).cast("int").alias(LABEL), "fold", "domain_code_original", "event_date"
-        )
-        weighted = features.with_class_weight(table, features.class_balance(lab))
-        path = f"{out}/training"
-        keep(spark, weighted, path)
-        return path
+# ---------------------------------------------------------------- training runs
 
-    return spark.read.parquet(_memo(("training", _source(spark, data_dir)), make))
 
+def _with_features(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """``rows`` with the model's features. The domain and the date stay, as
+    ``domain_code_original`` and ``event_date``, so that scores and
+    contributions can be reported per domain-day."""
+    named = rows.withColumn("domain_code_original", F.col("domain_code"))
+    coded = features.encode_labels(named, dictionary)
+    return coded.select("*", *features.calendar_parts(F.col("event_date"), "event_date"))
 
-# ---------------------------------------------------------------- tuning
 
-
-def _distinct_settings() -> list[model.Setting]:
-    """Grid settings that give different MLlib models, in grid order."""
-    seen, out = set(), []
-    for s in model.grid():
-        k = (s.learning_rate, s.tree_depth)
-        if k not in seen:
-            seen.add(k)
-            out.append(s)
+def _one_fit_each(settings: Sequence[model.Setting]) -> dict[tuple, model.Setting]:
+    """Settings by what the learner makes of them: some give the same trees."""
+    out: dict[tuple, model.Setting] = {}
+    for s in settings:
+        out.setdefault((s.learning_rate, s.tree_depth), s)
     return out
 
 
-def _setting_index(s: model.Setting) -> int:
-    return [(d.learning_rate, d.tree_depth) for d in _distinct_settings()].index((s.learning_rate, s.tree_depth))
-
-
-ROWS_PER_PARTITION = 1_000_000
+class TrainingRun:
+    """All that is learned from one state of the daily table.
 
+    Each step writes its table under ``out`` when it is first asked for, and
+    the steps after it start from those files. ``parallel_fits`` models are
+    fitted at a time: boosting runs many small jobs, so several keep a cluster
+    busy, but each holds its own sample of the rows in memory.
+    """
 
-def sized(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
-    """Repartition a training table to about ``rows_per_partition`` rows per
-    partition. Each boosting round runs several small jobs over the table;
-    partitions beyond what the data needs only add scheduling per job."""
-    n = df.count()
-    return df.repartition(max(1, -(-n // rows_per_partition)))
+    def __init__(
+        self, spark: SparkSession, daily: DataFrame, out: str, settings: Sequence[model.Setting] | None = None,
+        rounds: int = model.ROUNDS, folds: int = FOLDS, parallel_fits: int = 8,
+    ):
+        self.spark, self.daily, self.out = spark, daily, out
+        self.settings = list(settings or model.grid())
+        self.rounds, self.folds, self.parallel_fits = rounds, folds, parallel_fits
+        self._tables: dict[str, DataFrame] = {}
+        self._trees: list | None = None
+
+    def _table(self, name: str, make: Callable[[], DataFrame]) -> DataFrame:
+        if name not in self._tables:
+            self._tables[name] = keep(self.spark, make(), f"{self.out}/{name}")
+        return self._tables[name]
+
+    def dictionary(self) -> DataFrame:
+        return self._table("dictionary", lambda: features.code_dictionary(labelled_rows(self.daily)))
+
+    def training(self) -> DataFrame:
+        """Features, label, fold, class weight and row keys.
+
+        Spark chooses the number of files by their size, and fits read the
+        table in those parts.
+        """
+
+        def make() -> DataFrame:
+            lab = labelled_rows(self.daily)
+            rows = features.stratified_folds(lab, k=self.folds, seed=model.SEED)
+            table = _with_features(rows, self.dictionary()).select(
+                *FEATURES, F.col(LABEL).cast("int").alias(LABEL), "fold", "domain_code_original", "event_date"
+            )
+            weighted = features.with_class_weight(table, features.class_balance(lab))
+            return weighted.hint("rebalance").sortWithinPartitions("domain_code", "event_date")
+
+        return self._table("training", make)
+
+    def round_series(self, weighted: bool, settings: Sequence[model.Setting] | None = None) -> DataFrame:
+        """Validation ROC AUC and average precision after every round, per
+        ``learning_rate``, ``depth`` and fold, up to where patience ends."""
+        parts = []
+        for (rate, depth), setting in _one_fit_each(settings or self.settings).items():
+            parts.append((f"{'weighted' if weighted else 'plain'}_{rate}_{depth}", setting))
+        todo = [(name, setting) for name, setting in parts if name not in self._tables]
+        if todo:
+            self._evaluate_rounds(todo, weighted)
+        return reduce(DataFrame.unionByName, [self._tables[name] for name, _ in parts])
+
+    def _evaluate_rounds(self, todo: list[tuple[str, model.Setting]], weighted: bool) -> None:
+        train = self.training()
+        rows = model.assemble(train).select("features", "label", "weight", "fold").cache()
+        plan = [(i, fold) for i in range(len(todo)) for fold in range(self.folds)]
+        weight = "weight" if weighted else None
+        fitted = model.fit_many(
+            [(rows.where(F.col("fold") != fold), todo[i][1], weight, self.rounds) for i, fold in plan], self.parallel_fits
+        )
+        rows.unpersist()
+        trees = {key: model.extract_trees(self.spark, m, f"{self.out}/fold_models") for key, m in zip(plan, fitted)}
+        valid = train.select(*FEATURES, LABEL, "fold", F.explode(F.array(*[F.lit(i) for i in range(len(todo))])).alias("setting"))
+        group = ["setting", "fold"]
+        series = model.early_stopping(model.round_metrics(model.round_points(valid, trees, group), group), group)
+        path = f"{self.out}/rounds_{'_and_'.join(name for name, _ in todo)}"
+        stored = keep(self.spark, series, path)
+        for i, (name, setting) in enumerate(todo):
+            self._tables[name] = stored.where(F.col("setting") == i).drop("setting").select(
+                F.lit(setting.learning_rate).alias("learning_rate"), F.lit(setting.tree_depth).alias("depth"), "*"
+            )
+
+    def tuning(self, weighted: bool, metric: str) -> DataFrame:
+        """Every setting with its mean metrics at the best round of each fold;
+        ``selected`` marks the one with the highest mean of ``metric``."""
+
+        def make() -> DataFrame:
+            at_best = self.round_series(weighted).where("round = best_round").groupBy("learning_rate", "depth").agg(
+                F.avg("roc_auc").alias("mean_auc"), F.avg("average_precision").alias("mean_ap")
+            )
+            grid = self.spark.createDataFrame(
+                [(i, s.learning_rate, s.tree_depth, s.max_depth, s.num_leaves) for i, s in enumerate(self.settings)],
+                "grid_order int, learning_rate double, depth int, max_depth int, num_leaves int",
+            )
+            # One row per setting: a global order over them is trivial.
+            best = Window.orderBy(F.col(metric).desc_nulls_last(), F.col("grid_order"))
+            return grid.join(at_best, ["learning_rate", "depth"], "left").withColumn("selected", F.row_number().over(best) == 1)
+
+        return self._table(f"tuning_{'weighted' if weighted else 'plain'}", make)
+
+    def selected_setting(self) -> model.Setting:
+        row = self.tuning(True, "mean_ap").where("selected").first()
+        return model.Setting(row.learning_rate, row.max_depth, row.num_leaves)
+
+    def final_model(self) -> GBTClassificationModel:
+        """The selected setting fitted on all labelled rows, kept as ``model``."""
+        path = f"{self.out}/model"
+        if self._trees is None:
+            fitted = model.fit(model.assemble(self.training()), self.selected_setting(), "weight", self.rounds)
+            fitted.write().overwrite().save(path)
+            self._trees = model.saved_trees(self.spark, fitted, path)
+        return GBTClassificationModel.load(path)
+
+    def trees(self) -> list:
+        self.final_model()
+        return self._trees
+
+    def scored(self) -> DataFrame:
+        """The training rows with their risk scores."""
+        return self._table(
+            "scored", lambda: model.score_risk(self.final_model(), model.assemble(self.training())).drop("features", "label")
+        )
 
+    def shap_values(self) -> DataFrame:
+        """Per scored row and feature: value, contribution, base value and
+        the row's log-odds."""
 
-MAX_CONCURRENT_FITS = 16
+        def make() -> DataFrame:
+            keys = ["domain_code_original", "event_date"]
+            wide = explain.contributions(self.scored(), self.trees(), [*keys, *FEATURES, "risk_score"])
+            odds = F.log(F.col("risk_score") / (F.lit(1.0) - F.col("risk_score"))).alias("log_odds")
+            return explain.long_form(wide, [*keys, "risk_score"]).select(
+                *keys, "feature", "feature_value", "contribution", "base_value", odds
+            )
 
+        return self._table("shap_values", make)
 
-def _concurrent_fits(spark: SparkSession) -> int:
-    """Fits in flight: two per core, at most 16, and at most four per GiB of
-    driver heap (the driver tracks every fit's jobs and, in local mode,
-    shares its heap with the tasks)."""
-    heap_gib = spark.sparkContext._jvm.java.lang.Runtime.getRuntime().maxMemory() / 2**30
-    return max(2, min(MAX_CONCURRENT_FITS, 2 * spark.sparkContext.defaultParallelism, int(4 * heap_gib)))
 
+_CURRENT: dict[str, tuple[tuple, TrainingRun]] = {}
 
-def round_series(spark: SparkSession, data_dir: str, weighted: bool, settings: list[int],
-                 parallelism: int | None = None) -> DataFrame:
-    """Validation ROC AUC and AP after every round, per setting and fold,
-    cut by the patience rule. Fits what is not yet fitted, all folds and
-    settings concurrently; results are stored and reused."""
-    out = _workdir(spark, data_dir)
-    source = _source(spark, data_dir)
-    todo = [i for i in settings if ("rounds", source, weighted, i) not in _MEMO]
-    if todo:
-        train = training_table(spark, data_dir)
-        assembled = sized(model.assemble(train).select("features", "label", "weight", "fold")).cache()
-        plan = [(i, f) for i in todo for f in range(FOLDS)]
-        distinct = _distinct_settings()
-        jobs = [(assembled.where(F.col("fold") != f), distinct[i], "weight" if weighted else None) for i, f in plan]
-        # Boosting rounds are many small jobs; running fits side by side keeps
-        # the cluster busy. Each fit caches its own bagged sample, so the
-        # number in flight is capped.
-        workers = parallelism or _concurrent_fits(spark)
-        fitted = model.fit_many(jobs, workers)
-        trees = {(i, f): model.extract_trees(spark, m, f"{out}/models") for (i, f), m in zip(plan, fitted)}
-        assembled.unpersist()
-        valid = train.select(*FEATURES, LABEL, "fold").withColumn(
-            "setting", F.explode(F.array(*[F.lit(i) for i in todo]))
-        )
-        margins = model.round_margins(valid, trees, ["setting", "fold"])
-        per_round = model.round_metrics(margins, ["setting", "fold"])
-        stopped = model.early_stopping(per_round, ["setting", "fold"])
-        tag = "weighted" if weighted else "plain"
-        path = f"{out}/rounds_{tag}_{'_'.join(map(str, todo))}"
-        keep(spark, stopped, path)
-        for i in todo:
-            _MEMO[("rounds", source, weighted, i)] = path
-    frames = [
-        spark.read.parquet(_MEMO[("rounds", source, weighted, i)]).where(F.col("setting") == i)
-        for i in settings
-    ]
-    result = frames[0]
-    for f in frames[1:]:
-        result = result.unionByName(f)
-    return result
-
-
-def _grid_table(spark: SparkSession) -> DataFrame:
-    rows = [(g, s.learning_rate, s.max_depth, s.num_leaves, _setting_index(s)) for g, s in enumerate(model.grid())]
-    return spark.createDataFrame(
-        rows, "grid_order int, learning_rate double, max_depth int, num_leaves int, setting int"
-    )
 
+def current_run(spark: SparkSession, data_dir: str) -> TrainingRun:
+    """The training run of the daily table as it stands.
 
-def _tune(spark: SparkSession, data_dir: str, weighted: bool) -> DataFrame:
-    series = round_series(spark, data_dir, weighted, list(range(len(_distinct_settings()))))
-    at_best = series.where(F.col("round") == F.col("best_round")).groupBy("setting").agg(
-        F.avg("roc_auc").alias("mean_auc"), F.avg("average_precision").alias("mean_ap")
-    )
-    return _grid_table(spark).join(at_best, "setting", "left")
+    Jobs of one session share a run while the table holds the same rows. After
+    any change the next job starts a new one.
+    """
+    daily = daily_history(spark, data_dir)
+    rows = daily.agg(F.count("*"), F.sum(F.xxhash64(*daily.columns).cast("decimal(20,0)"))).first()
+    state = (spark.sparkContext.applicationId, *rows)
+    if _CURRENT.get(data_dir, (None,))[0] != state:
+        _CURRENT[data_dir] = (state, TrainingRun(spark, daily, output_dir(spark, None, "modelling")))
+    return _CURRENT[data_dir][1]
 
 
-def _select(df: DataFrame, metric: str) -> DataFrame:
-    # Eight grid rows: a global order over them is trivial.
-    w = Window.orderBy(F.col(metric).desc_nulls_last(), F.col("grid_order"))
-    return df.withColumn("selected", F.row_number().over(w) == 1)
+# ---------------------------------------------------------------- tuning
 
 
-def tune_by_ap(spark: SparkSession, data_dir: str) -> DataFrame:
+def tune_by_ap(spark: SparkSession, data_dir: str, run: TrainingRun | None = None) -> DataFrame:
     """Class-weighted 5-fold search over the 8 settings, selected by mean AP."""
-    tuned = _select(_tune(spark, data_dir, weighted=True), "mean_ap")
-    return tuned.orderBy("grid_order").select(
+    run = run or current_run(spark, data_dir)
+    return run.tuning(True, "mean_ap").orderBy("grid_order").select(
         "learning_rate", "max_depth", "num_leaves", "mean_auc", "mean_ap", "selected"
     )
 
 
-def tune_by_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+def tune_by_auc(spark: SparkSession, data_dir: str, run: TrainingRun | None = None) -> DataFrame:
     """Unweighted 5-fold search over the same settings, selected by mean AUC."""
-    tuned = _select(_tune(spark, data_dir, weighted=False), "mean_auc")
-    return tuned.orderBy("grid_order").select(
+    run = run or current_run(spark, data_dir)
+    return run.tuning(False, "mean_auc").orderBy("grid_order").select(
         "learning_rate", "max_depth", "num_leaves", "mean_auc", "selected"
     )
 
 
-def boosting_round_auc(spark: SparkSession, data_dir: str, grid_index: int = 0) -> DataFrame:
-    """Validation AUC after each round per fold for one setting, and the
+def boosting_round_auc(spark: SparkSession, data_dir: str, run: TrainingRun | None = None) -> DataFrame:
+    """Validation AUC after each round per fold for the first setting, and the
     best round under the patience rule."""
-    s = model.grid()[grid_index]
-    series = round_series(spark, data_dir, True, [_setting_index(s)])
-    return series.select(
+    run = run or current_run(spark, data_dir)
+    return run.round_series(True, run.settings[:1]).select(
         F.col("fold").cast("int").alias("fold"),
         F.col("round").cast("int").alias("round"),
         F.col("roc_auc").alias("val_auc"),
@@ -252,29 +273,8 @@ def boosting_round_auc(spark: SparkSession, data_dir: str, grid_index: int = 0)
     )
 
 
-def selected_setting(spark: SparkSession, data_dir: str) -> model.Setting:
-    row = tune_by_ap(spark, data_dir).where("selected").collect()[0]
-    return model.Setting(row.learning_rate, row.max_depth, row.num_leaves)
-
-
 # ---------------------------------------------------------------- final model
 
-
-def _final(spark: SparkSession, data_dir: str):
-    """Fit the selected setting on all rows (class-weighted); memoised."""
-    def make():
-        setting = selected_setting(spark, data_dir)
-        train = training_table(spark, data_dir)
-        fitted = model.fit(sized(model.assemble(train)), setting, "weight")
-        out = _workdir(spark, data_dir)
-        trees = model.extract_trees(spark, fitted, f"{out}/models")
-        scored = model.score_risk(fitted, model.assemble(train)).drop("features", "label")
-        keep(spark, scored, f"{out}/scored")
-        return fitted, trees, f"{out}/scored"
-
-    return _memo(("final", _source(spark, data_dir)), make)
-
-
 PREDICTION_COLUMNS = [
     "domain_code", "count_views", "avg_views_past_3d", "threshold", "churn",
     "risk_score", "domain_code_original", "event_date", "predicted_churn",
@@ -293,78 +293,81 @@ def prediction_table(scored: DataFrame, threshold: float = 0.5) -> DataFrame:
     )
 
 
-def churn_model_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def churn_model_job(spark: SparkSession, data_dir: str, run: TrainingRun | None = None) -> DataFrame:
     """Tune, fit, score, evaluate (in-sample), explain and publish.
 
-    Writes under ``out_dir`` (or the run's folder): ``model``, ``tuning``,
+    Writes under the run's folder: ``model``, ``tuning_weighted``,
     ``evaluation`` (AUC, AP, suggested threshold, all marked in-sample),
-    ``confusion``, ``classification_report``, ``contributions`` and the
+    ``confusion``, ``classification_report``, ``shap_values`` and the
     published ``predictions`` table, which accepts new columns.
     """
-    out = out_dir or _workdir(spark, data_dir)
-    keep(spark, tune_by_ap(spark, data_dir), f"{out}/tuning")
-    fitted, trees, scored_path = _final(spark, data_dir)
-    fitted.write().overwrite().save(f"{out}/model")
-    scored = spark.read.parquet(scored_path)
-
+    run = run or current_run(spark, data_dir)
+    scored = run.scored()
     evals = scored.select(F.lit("in_sample").alias("evaluation"), F.col("risk_score"), F.col("churn"))
     valid = scores.valid_scores(evals, keep=["evaluation"])
     curve = reliable_checkpoint(scores.score_curve(valid, ["evaluation"]))
     thr = scores.best_f1_threshold(curve, evals, ["evaluation"])
     auc = scores.roc_auc(curve, ["evaluation"]).join(scores.average_precision(curve, ["evaluation"]), "evaluation")
-    keep(spark, auc.join(thr, "evaluation"), f"{out}/evaluation")
+    keep(spark, auc.join(thr, "evaluation"), f"{run.out}/evaluation")
     cm = scores.confusion_matrix(scores.apply_threshold(valid, thr, ["evaluation"]), ["evaluation"])
-    keep(spark, cm, f"{out}/confusion")
-    keep(spark, scores.classification_report(cm, ["evaluation"]), f"{out}/classification_report")
+    keep(spark, cm, f"{run.out}/confusion")
+    keep(spark, scores.classification_report(cm, ["evaluation"]), f"{run.out}/classification_report")
+    run.shap_values()
+
+    path = f"{run.out}/predictions"
+    publish_table(spark, prediction_table(scored).select(*PREDICTION_COLUMNS), path)
+    return spark.read.parquet(path).select(*PREDICTION_COLUMNS)
 
-    wide = explain.contributions(scored, trees, ["domain_code_original", "event_date"])
-    keep(spark, wide, f"{out}/contributions")
 
-    table = prediction_table(scored).select(*PREDICTION_COLUMNS)
-    path = f"{out}/predictions"
+def risk_watchlist(spark: SparkSession, data_dir: str, run: TrainingRun | None = None) -> DataFrame:
+    """Domains ranked by the risk of their latest day, with the main reason.
+
+    No day follows a domain's last one, so its outcome is open. The list is
+    published under the run's folder as ``watchlist``.
+    """
+    run = run or current_run(spark, data_dir)
+    newest = run.daily.agg(F.max("event_date")).first()[0]
+    days = _with_features(churn.last_days(timeseries.fill_gaps(run.daily)), run.dictionary())
+    scored = model.score_risk(run.final_model(), model.assemble(days, label="count_views")).drop("features", "label")
+    explained = explain.contributions(
+        scored, run.trees(), ["domain_code_original", "event_date", "count_views", "risk_score"]
+    )
+    ranked = scores.ranked(explained, "risk_score", "domain_code_original", "risk_rank")
+    table = ranked.select(
+        F.col("domain_code_original").alias("domain_code"), "event_date", F.col("count_views").cast("long").alias("count_views"),
+        F.datediff(F.lit(newest), "event_date").alias("days_silent"), "risk_score",
+        F.when(F.col("risk_score") >= 0.5, 1).otherwise(0).cast("int").alias("predicted_churn"),
+        "risk_rank", explain.top_feature().alias("top_feature"),
+    )
+    path = f"{run.out}/watchlist"
     publish_table(spark, table, path)
-    return spark.read.parquet(path).select(*PREDICTION_COLUMNS)
+    return spark.read.schema(table.schema).parquet(path)
 
 
 # ---------------------------------------------------------------- explanations
 
 
-def shap_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def shap_values(spark: SparkSession, data_dir: str, run: TrainingRun | None = None) -> DataFrame:
     """Per scored row and feature: value, contribution (log-odds), base
-    value and the row's log-odds ``logit(risk_score)``. Stored once and
-    reused by the importance and summary jobs."""
-    def make() -> str:
-        _, trees, scored_path = _final(spark, data_dir)
-        scored = spark.read.parquet(scored_path)
-        keys = ["domain_code_original", "event_date"]
-        wide = explain.contributions(scored, trees, keys)
-        values = scored.select(*keys, *FEATURES, "risk_score")
-        long = explain.long_form(wide, values, keys).join(values.select(*keys, "risk_score"), keys).select(
-            *keys, "feature", "feature_value", "contribution", "base_value",
-            F.log(F.col("risk_score") / (F.lit(1.0) - F.col("risk_score"))).alias("log_odds"),
-        )
-        path = f"{_workdir(spark, data_dir)}/shap_values"
-        keep(spark, long, path)
-        return path
-
-    return spark.read.parquet(_memo(("shap", _source(spark, data_dir)), make))
+    value and the row's log-odds ``logit(risk_score)``."""
+    return (run or current_run(spark, data_dir)).shap_values()
 
 
-def shap_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def shap_importance(spark: SparkSession, data_dir: str, run: TrainingRun | None = None) -> DataFrame:
     """Features ranked by mean absolute contribution."""
-    return explain.importance(shap_values(spark, data_dir))
+    return explain.importance(shap_values(spark, data_dir, run))
 
 
-def shap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def shap_summary(spark: SparkSession, data_dir: str, run: TrainingRun | None = None) -> DataFrame:
     """Contribution spread per feature and value decile (beeswarm data)."""
-    return explain.summary(shap_values(spark, data_dir))
+    return explain.summary(shap_values(spark, data_dir, run))
 
 
 # ---------------------------------------------------------------- honest evaluation
 
 
 def time_split_evaluation(
-    spark: SparkSession, data_dir: str, cutoff: date | None = None, gap_days: int = 7
+    spark: SparkSession, data_dir: str, cutoff: date | None = None, gap_days: int = 7, run: TrainingRun | None = None
 ) -> DataFrame:
     """Train before ``cutoff - gap_days``, test from ``cutoff`` on.
 
@@ -373,7 +376,8 @@ def time_split_evaluation(
     the class-weighted search selects. Both metrics are NULL when the test
     rows lack a class.
     """
-    train = training_table(spark, data_dir)
+    run = run or current_run(spark, data_dir)
+    train = run.training()
     if cutoff is None:
         last = train.agg(F.max("event_date")).collect()[0][0]
         cutoff = last - timedelta(days=28)
@@ -383,7 +387,7 @@ def time_split_evaluation(
     after = train.where(F.col("event_date") >= F.lit(cutoff))
     balance = features.class_balance(before)
     before = features.with_class_weight(before.drop("weight"), balance)
-    fitted = model.fit(sized(model.assemble(before)), selected_setting(spark, data_dir), "weight")
+    fitted = model.fit(model.assemble(before), run.selected_setting(), "weight", run.rounds)
     scored = model.score_risk(fitted, model.assemble(after)).select(
         F.lit("time_split").alias("evaluation"), "risk_score", "churn"
     )
@@ -432,6 +436,23 @@ MODEL_FEATURES_SQL = (
 
 DECODE_LABELS_SQL = MODEL_FEATURES_SQL.replace("l.churn FROM", "l.churn, d.original AS domain_code_original FROM")
 
+_BY_COLUMN = " UNION ALL ".join(
+    f"SELECT '{c}' AS feature, {str(c in features.FUTURE_COLUMNS).lower()} AS uses_future, "
+    f"CAST({c} AS DOUBLE) AS value, churn FROM coded"
+    for c in [*FEATURES, *features.FUTURE_COLUMNS]
+)
+FEATURE_LEAKAGE_REPORT_SQL = (
+    f"WITH {LABELLED_CTE}, coded AS (SELECT labelled.* REPLACE "
+    f"(DENSE_RANK() OVER (ORDER BY domain_code) - 1 AS domain_code), {_PARTS} FROM labelled), "
+    f"long AS ({_BY_COLUMN}), points AS (SELECT feature, uses_future, value, "
+    "COUNT(*) FILTER (WHERE churn = 1) AS pos, COUNT(*) FILTER (WHERE churn = 0) AS neg "
+    "FROM long WHERE value IS NOT NULL GROUP BY ALL), "
+    "below AS (SELECT *, SUM(neg) OVER (PARTITION BY feature ORDER BY value) - neg / 2.0 AS lower FROM points), "
+    "areas AS (SELECT feature, uses_future, CAST(SUM(pos + neg) AS BIGINT) AS row_count, "
+    "SUM(CAST(pos * lower AS DOUBLE)) / NULLIF(CAST(SUM(pos) AS DOUBLE) * SUM(neg), 0) AS roc_auc FROM below GROUP BY ALL) "
+    "SELECT *, ABS(2 * roc_auc - 1) AS separation FROM areas"
+)
+
 CLASS_BALANCE_SQL = (
     f"WITH {LABELLED_CTE} SELECT CAST(SUM(CASE WHEN churn = 1 THEN 1 ELSE 0 END) AS BIGINT) AS pos, "
     "CAST(SUM(CASE WHEN churn = 0 THEN 1 ELSE 0 END) AS BIGINT) AS neg, "
