@@ -13,6 +13,8 @@ precision is ``sum(pos * tp / (tp + fp)) / P``, with no ordered pass.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -366,3 +368,21 @@ def score_drift(valid: DataFrame, thresholds: DataFrame, date: str = "event_date
         F.avg(F.col(label).cast("double")).alias("churn_rate"),
         F.avg(F.col("predicted_churn").cast("double")).alias("flagged_share"),
     )
+
+
+def fill_outcomes(log: DataFrame, labelled: DataFrame, keys: Sequence[str] = ("domain_code", "event_date"),
+                  label: str = LABEL) -> DataFrame:
+    """Fill in missing outcomes of published scores from labelled days.
+
+    ``outcome_source`` says where an outcome is from: ``published`` stays as
+    it was; ``labelled`` is final, as all days that it looks ahead to are in;
+    ``provisional`` may still change; ``open`` is not known yet. Only rows
+    without an outcome take part in the join.
+    """
+    ahead = [F.col(c).isNotNull() for c in labelled.columns if c.startswith("views_plus_")]
+    found = labelled.select(*keys, F.col(label).alias("_found"), reduce(and_, ahead).alias("_final"))
+    source = F.when(F.col("_found").isNull(), "open").when(F.col("_final"), "labelled").otherwise("provisional")
+    missing = log.filter(F.col(label).isNull()).join(found, list(keys), "left")
+    filled = missing.withColumn(label, F.col("_found").cast(log.schema[label].dataType)).withColumn("outcome_source", source)
+    known = log.filter(F.col(label).isNotNull()).withColumn("outcome_source", F.lit("published"))
+    return known.unionByName(filled.select(known.columns))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from viewpulse.functions.columns import ratio_or_zero
 from viewpulse.operators import scores
-from viewpulse.plans.common import prediction_log
+from viewpulse.plans.common import keep, output_dir, prediction_log
 from viewpulse.sources.tables import reliable_checkpoint
 
 
@@ -151,6 +151,13 @@ def model_version_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def outcome_backfill(spark: SparkSession, data_dir: str, labelled: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """The prediction log with outcomes filled in from newly labelled days, so
+    that recent scores can be evaluated; kept under ``out_dir/outcomes``."""
+    filled = scores.fill_outcomes(prediction_log(spark, data_dir), labelled)
+    return keep(spark, filled, f"{output_dir(spark, out_dir, 'outcome_backfill')}/outcomes")
+
+
 # ---------------------------------------------------------------- oracle SQL
 
 VALID_SCORES_SQL = (

@@ -12,8 +12,10 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from viewpulse.operators import churn, quality, timeseries
 from viewpulse.sources.tables import replace_table
@@ -63,3 +65,27 @@ def refresh_all(
     labelled = _rebuild(spark, layout, "labelled", churn.label_churn(padded))
     _rebuild(spark, layout, "retention", churn.churn_retention(labelled))
     return labelled
+
+
+def table_row_counts(spark: SparkSession, root: str, min_rows_expected: int = 1) -> DataFrame:
+    """Rows, distinct domain-days and total views of every refreshed table.
+
+    Shows at which step rows or views get lost. The bronze table holds
+    unparsed lines and so has only a number of rows.
+    """
+    layout = Layout(spark, root)
+
+    def counted(name: str) -> DataFrame:
+        if name == "bronze":
+            rows = spark.read.schema(jobs.BRONZE_SCHEMA).parquet(layout.folder(name))
+            counts = [F.count("*"), F.lit(None), F.lit(None)]
+        else:
+            rows = jobs.domain_days(spark, layout.folder(name)).groupBy(jobs.KEY, jobs.DATE).agg(
+                F.count("*").alias("n"), F.sum(F.col(jobs.VALUE).cast("decimal(20,0)")).alias("views")
+            )
+            counts = [F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.coalesce(F.sum("views"), F.lit(0))]
+        names = ("row_count", "distinct_keys", "total_views")
+        return rows.agg(*[c.cast("long").alias(n) for c, n in zip(counts, names)]).select(F.lit(name).alias("table_name"), *names)
+
+    tables = reduce(DataFrame.unionByName, [counted(name) for name in (*STREAMED, *REBUILT)])
+    return tables.withColumn("enough_rows", F.col("row_count") >= min_rows_expected)

@@ -23,23 +23,31 @@ def _file_options(reader, max_files_per_trigger: int | None = None):
     return reader
 
 
+def _decoded(path: Column) -> Column:
+    # '+' is a literal plus in a path, not an encoded space.
+    return F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
 def source_path(mount: str | None = None) -> Column:
     """The file path of each row, URL-decoded, relative to ``mount``.
 
+    Files that a Spark job landed, partitioned by ``source_path``, stand for
+    the path that their folder names.
+
     ``mount`` is the folder (as a URI or a plain path) that stands for the
     root ``/`` of the collector's paths; without it the full URI is kept.
     """
-    uri = F.col("_metadata.file_path")
-    # '+' is a literal plus in a path URI, not an encoded space.
-    decoded = F.try_url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    decoded = _decoded(F.col("_metadata.file_path"))
+    named = F.regexp_extract(decoded, r"/source_path=([^/]+)/[^/]+$", 1)
+    landed = lambda path: F.when(named != "", _decoded(named)).otherwise(path)
     if not mount:
-        return decoded
+        return landed(decoded)
     root = mount.rstrip("/")
     bare = root.split(":", 1)[1] if root.startswith("file:") else root
     out = decoded
     for prefix in (f"file://{bare}", f"file:{bare}", root):
         out = F.when(decoded.startswith(prefix), F.substring(decoded, len(prefix) + 1, 1 << 30)).otherwise(out)
-    return out
+    return landed(out)
 
 
 def with_lineage(df: DataFrame, mount: str | None = None) -> DataFrame:

@@ -171,7 +171,12 @@ def merge_new_daily(spark: SparkSession, layout: Layout, table: str = "daily_mer
     return _follow_clean(spark, layout, table, max_files_per_trigger)
 
 
+def domain_days(spark: SparkSession, path: str) -> DataFrame:
+    """Domain, day and views of any table that has them, also an empty one."""
+    schema = StructType([StructField(KEY, StringType()), StructField(DATE, DateType()), StructField(VALUE, LongType())])
+    return spark.read.schema(schema).parquet(path)
+
+
 def read_daily(spark: SparkSession, path: str) -> DataFrame:
     """Total views per domain and day over all batches written under ``path``."""
-    schema = StructType([StructField(KEY, StringType()), StructField(DATE, DateType()), StructField(VALUE, LongType())])
-    return timeseries.daily_rollup(spark.read.schema(schema).parquet(path))
+    return timeseries.daily_rollup(domain_days(spark, path))
