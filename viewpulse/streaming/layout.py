@@ -26,8 +26,8 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 #: What is made from a table, and starts over with it.
 DEPENDENTS = {
-    "bronze": ("clean", "quarantine", "expectations"),
-    "clean": ("daily_live", "daily_merged"),
+    "bronze": ("clean", "quarantine", "expectations", "bronze_merged"),
+    "clean": ("daily_live", "daily_merged", "clean_merged"),
 }
 
 
