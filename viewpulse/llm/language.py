@@ -3,7 +3,7 @@
 A text is a vector of hashed byte trigrams of its letters, weighted by TF-IDF
 and normalised. Each language's training vectors are clustered, and a text
 gets the language of the centroid with the highest cosine. A text that lies
-much further from every centroid than training texts of its length is
+much further from it than that language's training texts of its length is
 rejected.
 """
 
@@ -26,6 +26,12 @@ _LETTER = re.compile(r"[^\W\d_]")
 _PIECE = 1 << 22
 # Texts with fewer than 2 ** _SHORTEST trigrams say too little to reject them.
 _SHORTEST = 5
+_BANDS = 40
+# A text is rejected below this part of the usual cosine, which takes so many
+# texts to tell.
+_FAR = 0.3
+_ENOUGH = 20
+_COSINE_STEPS = 100
 # ASCII characters that are no letters count as blanks.
 _LETTERS_ONLY = bytes(c if c > 127 or chr(c).isalpha() else 32 for c in range(256))
 
@@ -56,6 +62,7 @@ class LanguageModel:
     idf: np.ndarray
     centroids: np.ndarray
     languages: list[str]
+    # Per centroid and length band, the cosine below which a text is rejected.
     floors: np.ndarray
 
     def vectors(self, counts: np.ndarray) -> np.ndarray:
@@ -70,7 +77,7 @@ class LanguageModel:
         best = cosines.argmax(axis=1)
         score = np.clip(cosines.max(axis=1), 0, 1).astype(float)
         none = np.array([not (t and _LETTER.search(t)) for t in texts])
-        rejected = none | (score < self.floors[np.minimum(_band(counts), len(self.floors) - 1)])
+        rejected = none | (score < self.floors[best, np.minimum(_band(counts), _BANDS - 1)])
         names = [UNKNOWN if n else self.languages[b] for n, b in zip(none, best)]
         return names, np.where(none, 0.0, score), rejected
 
@@ -91,7 +98,23 @@ def _document_frequencies(labelled: DataFrame) -> np.ndarray:
 
 
 def _clusters(vectors: np.ndarray, clusters: int, rounds: int = 10) -> np.ndarray:
-    """Spherical k-means; starts from vectors far from those chosen before."""
+    """Spherical k-means; starts from vectors far from those chosen before.
+
+    Clusters of less than a hundredth of the vectors, such as texts with a
+    wrong label, are left out, and the others are clustered anew.
+    """
+    least = len(vectors) / 100
+    while True:
+        centres = _k_means(vectors, clusters, rounds)
+        own = (vectors @ centres.T).argmax(axis=1)
+        sizes = np.bincount(own, minlength=len(centres))
+        kept = sizes[own] >= least
+        if kept.all() or not kept.any():
+            return centres[sizes > 0]
+        vectors = vectors[kept]
+
+
+def _k_means(vectors: np.ndarray, clusters: int, rounds: int) -> np.ndarray:
     chosen = [vectors.mean(axis=0)]
     for _ in range(min(clusters, len(vectors)) - 1):
         chosen.append(vectors[(vectors @ _unit(np.stack(chosen)).T).max(axis=1).argmin()])
@@ -102,18 +125,53 @@ def _clusters(vectors: np.ndarray, clusters: int, rounds: int = 10) -> np.ndarra
     return centres
 
 
+def _floors(labelled: DataFrame, model: LanguageModel) -> np.ndarray:
+    """The model's floors, from the median cosine of all labelled texts of the
+    same language and length.
+
+    Where those are few, the next shorter ones count too, and a language with
+    few texts gets the lowest floor of the others. Lengths below those of all
+    labelled texts have no floor.
+    """
+
+    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for at in range(0, len(batch), 256):
+                part = batch.iloc[at : at + 256]
+                counts = np.stack([trigram_counts(t) for t in part["text"]])
+                cosine = np.clip((model.vectors(counts) @ model.centroids.T).max(axis=1), 0, 1)
+                band = np.minimum(_band(counts), _BANDS - 1)
+                yield pd.DataFrame({"lang": part["lang"].array, "band": band, "step": (cosine * _COSINE_STEPS).astype(int)})
+
+    names = {lang: i for i, lang in enumerate(dict.fromkeys(model.languages))}
+    seen = np.zeros((len(names), _BANDS, _COSINE_STEPS + 1))
+    for lang, band, step, n in labelled.mapInPandas(measure, "lang string, band int, step int").groupBy("lang", "band", "step").count().collect():
+        if lang in names and band >= _SHORTEST:
+            seen[names[lang], band, step] = n
+    floors = np.full(seen.shape[:2], np.inf)
+    for lang, band in np.ndindex(floors.shape):
+        for shortest in range(band, _SHORTEST - 1, -1):
+            upto = seen[lang, shortest : band + 1].sum(axis=0).cumsum()
+            if upto[-1] >= _ENOUGH:
+                floors[lang, band] = _FAR * np.searchsorted(upto, upto[-1] / 2) / _COSINE_STEPS
+                break
+    floors = np.where(np.isinf(floors), floors.min(axis=0), floors)
+    return np.where(np.isinf(floors), 0.0, floors)[[names[lang] for lang in model.languages]]
+
+
 def fit_languages(labelled: DataFrame, sample: int = 2000, clusters: int = 4) -> LanguageModel:
     """Learn from ``text`` and ``lang``; rows without either are ignored.
 
     Document frequencies cover all rows. The centroids are fitted on a
     sample, chosen by a hash of the text, of about ``sample`` texts in all
-    and as many of each language. Without rows, every text is rejected.
+    and as many of each language. What is rejected depends on all rows again.
+    Without rows, every text is rejected.
     """
     ship_package()
     labelled = labelled.select("text", "lang").filter("text is not null and lang is not null")
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not sizes:
-        return LanguageModel(np.zeros(0), np.zeros((0, DIMENSIONS)), [], np.zeros(1))
+        return LanguageModel(np.zeros(0), np.zeros((0, DIMENSIONS)), [], np.zeros((0, _BANDS)))
     seen = _document_frequencies(labelled)
     idf = np.log((1 + seen[-1]) / (1 + seen[:-1])).astype(np.float32) + 1
 
@@ -126,7 +184,7 @@ def fit_languages(labelled: DataFrame, sample: int = 2000, clusters: int = 4) ->
 
     chosen = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20)
     rows = labelled.filter(chosen).select("lang", counted("text").alias("counts")).collect()
-    model = LanguageModel(idf, np.zeros((0, DIMENSIONS), np.float32), [], np.zeros(40))
+    model = LanguageModel(idf, np.zeros((0, DIMENSIONS), np.float32), [], np.zeros((0, _BANDS)))
     counts = np.stack([np.frombuffer(r["counts"], np.uint16) for r in rows]).astype(np.float32) if rows else np.zeros((0, DIMENSIONS), np.float32)
     langs = np.array([r["lang"] for r in rows], object)
     vectors, centroids = model.vectors(counts), []
@@ -136,11 +194,7 @@ def fit_languages(labelled: DataFrame, sample: int = 2000, clusters: int = 4) ->
         model.languages += [lang] * len(own)
     if centroids:
         model.centroids = np.concatenate(centroids).astype(np.float32)
-        best = (vectors @ model.centroids.T).max(axis=1)
-        bands = _band(counts)
-        for band in range(_SHORTEST, len(model.floors)):
-            # A long way below any training text of this length, or shorter.
-            model.floors[band] = best[bands <= band].min() / 4 if (bands <= band).any() else 0.0
+        model.floors = _floors(labelled, model)
     return model
 
 
