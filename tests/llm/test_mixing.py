@@ -32,6 +32,16 @@ def test_sources_come_near_their_targets(spark):
     assert dict(zip(rows.doc_id, rows.taken)) == dict(zip(again.doc_id, again.taken))
 
 
+@pytest.mark.parametrize("seed", range(4))
+def test_short_documents_fill_the_target_beside_a_very_long_one(spark, seed):
+    # "a" has 4,000 words in one document and 6,000 in short ones; both share 15,000 by weight.
+    rows = [(i, "w " * (1 + i % 5), "a") for i in range(2000)] + [(2000, "w " * 4000, "a"), (2001, "w " * 5000, "b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    taken = mixing.mixed_sizes(docs, {"a": 1, "b": 2}, seed).toPandas().merge(docs.select("doc_id", "source").toPandas())
+    taken = taken[taken["source"] == "a"]
+    assert taken["target"].iloc[0] - 1 < taken["taken"].sum() <= taken["target"].iloc[0]
+
+
 def test_mix_repeats_what_the_plan_takes(spark):
     docs = _docs(spark)
     taken = {r.doc_id: r.taken // r.size for r in mixing.mixed_sizes(docs).filter("size > 0").collect()}

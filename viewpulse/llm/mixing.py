@@ -2,11 +2,13 @@
 
 A source that is short of its target repeats; one beyond it gives a part.
 Every pass over a source is cut into blocks by a seeded hash of the id, so
-block order is a random permutation that any task can work out from a row. The
-part that a last pass takes ends at a hash value, found by narrowing down on
-sums of sizes; a few documents that just fit fill what is left. The blocks that each source gives are split between shards in a
-tree: at each node a multivariate hypergeometric draw decides how many blocks
-of each source go left. Only one row per source ever reaches the driver.
+block order is a random permutation that any task can work out from a row. A
+last pass goes through the documents in that order and takes each that still
+fits. It is kept as a few spans of hash values, whose ends are found by
+narrowing down on sums of sizes. The blocks that each source gives are split
+between shards in a tree: at each node a multivariate hypergeometric draw
+decides how many blocks of each source go left. Only one row per source ever
+reaches the driver at a time.
 """
 
 from __future__ import annotations
@@ -23,8 +25,7 @@ from viewpulse.llm.common import stored, unused
 MOST_REPEATS = 3
 _BLOCK_BITS = 6
 _STEP_BITS = 10
-_STEPS = 5
-_FILLERS = 3
+_PLACE_BITS = 63
 
 
 def word_count(text: Column) -> Column:
@@ -68,58 +69,51 @@ def _hash(seed: int, turn: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed), turn), 1)
 
 
-def _cuts(sized: DataFrame, rest: dict[int, float], seed: int) -> tuple[dict[int, int], dict[int, int]]:
-    """Per source, the hash value below which documents add up to ``rest``
-    at most, and what they add up to.
+def _last_passes(sized: DataFrame, rest: dict[int, float], seed: int) -> dict[int, list[dict]]:
+    """Per source, the spans of places from which a last pass takes ``rest``
+    words at most, until no further document fits.
 
-    ``rest`` is less than the source's size, so its sum is always crossed
-    somewhere. Each step splits the cell where that happens into finer ones.
+    A span has its first place ``low``, its end ``high``, the ``longest``
+    document that it takes, and the ``words`` that it adds. It ends before the
+    document that no longer fits; the next span starts behind that one. Each
+    step splits the cell where that happens into finer ones.
     """
-    low, before = dict.fromkeys(rest, 0), dict.fromkeys(rest, 0)
-    place = _hash(seed, F.lit(-1))
-    upto = F.col("before") + F.sum("size").over(Window.partitionBy("nr").orderBy("cell"))
-    for step in range(1, _STEPS + 1):
-        shift = 63 - _STEP_BITS * step
-        state = _table(
-            sized,
-            [{"nr": s, "low": low[s], "before": before[s], "rest": rest[s]} for s in rest],
-            "nr int, low long, before long, rest double",
-        )
-        coarse = shift + _STEP_BITS
-        crossed = (
-            sized.join(F.broadcast(state), "nr")
-            .filter(F.shiftright(place, coarse) == F.shiftright("low", coarse))
-            .groupBy("nr", "before", "rest", F.shiftright(place, shift).alias("cell"))
-            .agg(F.sum("size").alias("size"))
-            .withColumn("upto", upto)
-            .filter("upto > rest and upto - size <= rest")
-        )
-        for r in crossed.collect():
-            low[r["nr"]], before[r["nr"]] = r["cell"] << shift, r["upto"] - r["size"]
-    return low, before
-
-
-def _fillers(
-    sized: DataFrame, rest: dict[int, float], cuts: dict[int, int], before: dict[int, int], seed: int
-) -> dict[int, list[int]]:
-    """Per source, places of documents beyond the cut that fill the gap: the
-    longest that fits, a few times over."""
-    gaps, chosen = {s: rest[s] - before[s] for s in rest}, {s: [] for s in rest}
-    for _ in range(_FILLERS):
-        rows = [{"nr": s, "cut": cuts[s], "gap": gaps[s], "chosen": chosen[s]} for s in rest if gaps[s] >= 1]
-        if not rows:
-            break
-        state = _table(sized, rows, "nr int, cut long, gap double, chosen array<long>")
-        best = (
-            sized.withColumn("place", _hash(seed, F.lit(-1)))
-            .join(F.broadcast(state), "nr")
-            .filter("size > 0 and size <= gap and place >= cut and not array_contains(chosen, place)")
-            .groupBy("nr").agg(F.max(F.struct("size", "place")).alias("best"))
+    end, first = 2**_PLACE_BITS - 1, _PLACE_BITS - _STEP_BITS
+    spans: dict[int, list[dict]] = {nr: [] for nr in rest}
+    fresh = {"low": 0, "cell": 0, "shift": first, "before": 0}
+    open_ = {nr: {"nr": nr, "gap": words} | fresh for nr, words in rest.items() if words >= 1}
+    in_order = Window.partitionBy("nr").orderBy("part")
+    placed = sized.filter("size > 0").withColumn("place", _hash(seed, F.lit(-1)))
+    while open_:
+        state = _table(sized, list(open_.values()), "nr int, gap double, low long, cell long, shift int, before long")
+        parts = (
+            placed.join(F.broadcast(state), "nr")
+            .filter(f"place >= low and size <= gap and shiftright(place, shift + {_STEP_BITS}) = cell")
+            .groupBy("nr", "before", "gap", F.expr("shiftright(place, shift)").alias("part"))
+            .agg(F.sum("size").alias("size"), F.min("place").alias("from"), F.max("place").alias("to"))
+            .withColumn("upto", F.col("before") + F.sum("size").over(in_order))
+            .withColumn("last", F.lead("part").over(in_order).isNull())
         )
-        for nr, (size, place) in best.collect():
-            chosen[nr].append(place)
-            gaps[nr] -= size
-    return chosen
+        # Where the gap is crossed, or the end if everything fits.
+        found = {r["nr"]: r for r in parts.filter("upto - size <= gap and (upto > gap or last)").collect()}
+        for nr, at in list(open_.items()):
+            span = {"low": at["low"], "high": end, "longest": at["gap"], "words": 0}
+            r = found.get(nr)
+            if r is None:
+                del open_[nr]
+            elif r["upto"] <= at["gap"]:
+                spans[nr].append(span | {"words": r["upto"]})
+                del open_[nr]
+            elif r["from"] < r["to"] and at["shift"] >= _STEP_BITS:
+                at |= {"cell": r["part"], "shift": at["shift"] - _STEP_BITS, "before": r["upto"] - r["size"]}
+            else:
+                words = r["upto"] - r["size"]
+                if words:
+                    spans[nr].append(span | {"high": r["from"], "words": words})
+                at |= fresh | {"low": r["to"] + 1, "gap": at["gap"] - words}
+                if at["gap"] < 1:
+                    del open_[nr]
+    return spans
 
 
 def plan_mix(
@@ -133,7 +127,7 @@ def plan_mix(
 
     First table: ``doc_id``, ``source``, ``size`` in words. Second, one row
     per source: ``source``, ``source_size``, ``target``, ``full`` passes,
-    ``cut`` and ``fillers`` of the last pass, and the shard of every block. Without
+    ``spans`` of the last pass, and the shard of every block. Without
     ``weights``, sources weigh 1, 2, 3 and so on in turn, by name, NULL last.
     A mix is set up by source, so there may be ``most_sources`` at most.
     """
@@ -150,30 +144,36 @@ def plan_mix(
     names = _table(docs, [{"nr": i, "source": s} for s, i in numbers.items()], "nr int, source string")
     numbered = sized.join(F.broadcast(names), sized["source"].eqNullSafe(names["source"])).select("nr", "doc_id", "size")
     rest = {numbers[s]: goal[s] - full[s] * n for s, n in sizes.items() if n}
-    cuts, before = _cuts(numbered, rest, seed) if rest else ({}, {})
-    fillers = _fillers(numbered, rest, cuts, before, seed)
+    spans = _last_passes(numbered, rest, seed)
 
     blocks = 1 << _BLOCK_BITS
-    # Fillers count towards the last block, or are one.
-    part = {s: max(-(-cuts.get(i, 0) // (1 << (63 - _BLOCK_BITS))), bool(fillers.get(i))) for s, i in numbers.items()}
-    given = np.array([full[s] * blocks + part[s] for s in sizes], np.int64)
+
+    def part(s: str | None) -> int:
+        """Blocks of the last pass. The little that later spans add counts
+        towards the last block, or is one."""
+        own = spans.get(numbers[s], [])
+        ends = [x["high"] for x in own if x["words"] * blocks >= sizes[s]]
+        return max([-(-e // (1 << (_PLACE_BITS - _BLOCK_BITS))) for e in ends], default=int(bool(own)))
+
+    given = np.array([full[s] * blocks + part(s) for s in sizes], np.int64)
     quotas = shard_quotas(given, shards, seed) if len(given) else given
     rows = [
         {
-            "source": s, "source_size": n, "target": goal[s], "full": full[s], "cut": cuts.get(i, 0),
-            "fillers": fillers.get(i, []),
+            "source": s, "source_size": n, "target": goal[s], "full": full[s], "spans": spans.get(i, []),
             "shards": np.repeat(np.arange(shards), quotas[i]).tolist(),
         }
         for i, (s, n) in enumerate(sizes.items())
     ]
+    span = "struct<low: long, high: long, longest: double>"
     return sized, _table(
-        docs, rows, "source string, source_size long, target double, full int, cut long, fillers array<long>, shards array<int>"
+        docs, rows, f"source string, source_size long, target double, full int, spans array<{span}>, shards array<int>"
     )
 
 
-def _in_last_pass(seed: int, plan: str = "") -> Column:
+def _in_last_pass(seed: int, size: Column, plan: str = "") -> Column:
     place = _hash(seed, F.lit(-1))
-    return (place < F.col(f"{plan}cut")) | F.array_contains(f"{plan}fillers", place)
+    span = F.get(F.filter(f"{plan}spans", lambda s: (s["low"] <= place) & (place < s["high"])), F.lit(0))
+    return F.coalesce(span["longest"] >= size, F.lit(False))
 
 
 def mixed_sizes(docs: DataFrame, weights: Mapping[str | None, float] | None = None, seed: int = 7) -> DataFrame:
@@ -181,10 +181,10 @@ def mixed_sizes(docs: DataFrame, weights: Mapping[str | None, float] | None = No
     and ``taken``, the words that the mix takes of it, repeats counted.
 
     A NULL text has size 0, NULL is a source of its own, and rows that share
-    an id are taken together. Reruns take the same documents.
+    id and size are taken together. Reruns take the same documents.
     """
     sized, plan = plan_mix(docs, weights, seed=seed)
-    times = F.col("full") + _in_last_pass(seed).cast("int")
+    times = F.col("full") + _in_last_pass(seed, F.col("size")).cast("int")
     return sized.join(F.broadcast(plan), sized["source"].eqNullSafe(plan["source"])).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * times).alias("taken")
     )
@@ -196,16 +196,16 @@ def mixed(docs: DataFrame, weights: Mapping[str | None, float] | None = None, sh
     take up no room; they come along once for each full pass of their source."""
     _, plan = plan_mix(docs, weights, shards, seed)
     name, turn = unused(docs, "mix_plan"), unused(docs, "mix_turn")
-    plan = plan.select(F.struct("source", "full", "cut", "fillers", "shards").alias(name))
+    plan = plan.select(F.struct("source", "full", "spans", "shards").alias(name))
     rows = docs.join(F.broadcast(plan), docs["source"].eqNullSafe(F.col(f"{name}.source")))
     passes = F.concat(
         F.slice(F.array(*[F.lit(i) for i in range(MOST_REPEATS)]), 1, F.col(f"{name}.full")),
-        F.when(_in_last_pass(seed, f"{name}."), F.array(F.lit(-1))).otherwise(F.array().cast("array<int>")),
+        F.when(_in_last_pass(seed, word_count(F.col("text")), f"{name}."), F.array(F.lit(-1))).otherwise(F.array().cast("array<int>")),
     )
     rows = rows.withColumn(turn, F.explode(passes))
     place = _hash(seed, F.col(turn))
     order = F.when(F.col(turn) < 0, F.col(f"{name}.full")).otherwise(F.col(turn))
-    block = order * (1 << _BLOCK_BITS) + F.shiftright(place, 63 - _BLOCK_BITS).cast("int")
+    block = order * (1 << _BLOCK_BITS) + F.shiftright(place, _PLACE_BITS - _BLOCK_BITS).cast("int")
     shards = F.col(f"{name}.shards")
     shard = F.coalesce(F.get(shards, block), F.element_at(shards, -1))
     rows = rows.withColumn(turn, F.struct(shard.alias("shard"), F.xxhash64(place).alias("place"))).drop(name)
