@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from viewpulse.llm import mixing
 
@@ -52,6 +53,15 @@ def test_mix_repeats_what_the_plan_takes(spark):
     assert mixing.mixed(docs.limit(0)).count() == 0
 
 
+def test_words_are_counted_in_the_written_mix(spark):
+    docs = _docs(spark).union(_docs(spark).filter("doc_id < 5"))
+    rows = mixing.mixed_sizes(docs)
+    assert any("/mix-" in path for path in rows.inputFiles())
+    assert rows.count() == docs.count()
+    taken = rows.agg({"taken": "sum"}).first()[0]
+    assert taken == mixing.mixed(docs).select(mixing.word_count(F.col("text")).alias("n")).agg({"n": "sum"}).first()[0]
+
+
 def test_quotas_are_split_without_rest():
     blocks = np.array([5, 0, 1000, 77])
     quotas = mixing.shard_quotas(blocks, 7, 1)

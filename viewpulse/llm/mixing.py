@@ -176,25 +176,14 @@ def _in_last_pass(seed: int, size: Column, plan: str = "") -> Column:
     return F.coalesce(span["longest"] >= size, F.lit(False))
 
 
-def mixed_sizes(docs: DataFrame, weights: Mapping[str | None, float] | None = None, seed: int = 7) -> DataFrame:
-    """One row per document: ``doc_id``, ``size``, ``source_size``, ``target``
-    and ``taken``, the words that the mix takes of it, repeats counted.
-
-    A NULL text has size 0, NULL is a source of its own, and rows that share
-    id and size are taken together. Reruns take the same documents.
-    """
-    sized, plan = plan_mix(docs, weights, seed=seed)
-    times = F.col("full") + _in_last_pass(seed, F.col("size")).cast("int")
-    return sized.join(F.broadcast(plan), sized["source"].eqNullSafe(plan["source"])).select(
-        "doc_id", "size", "source_size", "target", (F.col("size") * times).alias("taken")
-    )
-
-
 def mixed(docs: DataFrame, weights: Mapping[str | None, float] | None = None, shards: int = 16, seed: int = 7) -> DataFrame:
     """The mix itself: the rows of ``docs``, repeated as often as they are
     taken, shard by shard and shuffled within each. Documents without words
     take up no room; they come along once for each full pass of their source."""
-    _, plan = plan_mix(docs, weights, shards, seed)
+    return _mix(docs, plan_mix(docs, weights, shards, seed)[1], seed)
+
+
+def _mix(docs: DataFrame, plan: DataFrame, seed: int) -> DataFrame:
     name, turn = unused(docs, "mix_plan"), unused(docs, "mix_turn")
     plan = plan.select(F.struct("source", "full", "spans", "shards").alias(name))
     rows = docs.join(F.broadcast(plan), docs["source"].eqNullSafe(F.col(f"{name}.source")))
@@ -210,3 +199,25 @@ def mixed(docs: DataFrame, weights: Mapping[str | None, float] | None = None, sh
     shard = F.coalesce(F.get(shards, block), F.element_at(shards, -1))
     rows = rows.withColumn(turn, F.struct(shard.alias("shard"), F.xxhash64(place).alias("place"))).drop(name)
     return rows.repartitionByRange(turn).sortWithinPartitions(turn).drop(turn)
+
+
+def mixed_sizes(docs: DataFrame, weights: Mapping[str | None, float] | None = None, seed: int = 7) -> DataFrame:
+    """One row per document: ``doc_id``, ``size``, ``source_size``, ``target``
+    and ``taken``, the words that the mix holds of it, repeats counted.
+
+    The mix is written to shared storage and counted there. A NULL text has
+    size 0, NULL is a source of its own, and rows that share id and size are
+    taken together. Reruns take the same documents.
+    """
+    sized, plan = plan_mix(docs, weights, seed=seed)
+    mix = stored(_mix(docs.select("doc_id", "source", "text"), plan, seed), "mix")
+    row = ["doc_id", "source", "size"]
+    drawn = mix.select("doc_id", "source", word_count(F.col("text")).alias("size")).withColumn("drawn", F.lit(1))
+    # Rows that share all three are drawn equally often.
+    counts = drawn.unionByName(sized.select(*row, F.lit(0).alias("drawn"))).groupBy(*row).agg(
+        F.sum("drawn").alias("drawn"), F.sum(1 - F.col("drawn")).alias("rows")
+    )
+    each = counts.withColumn("row", F.explode(F.sequence(F.lit(1), F.col("rows"))))
+    return each.join(F.broadcast(plan), each["source"].eqNullSafe(plan["source"])).select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("drawn") / F.col("rows")).cast("long").alias("taken")
+    )
