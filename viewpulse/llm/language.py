@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewpulse.llm.common import ship_package
@@ -32,6 +32,8 @@ _BANDS = 40
 _FAR = 0.3
 _ENOUGH = 20
 _COSINE_STEPS = 100
+# Texts are drawn in excess, as their number is an estimate.
+_SPARE = 1.5
 # ASCII characters that are no letters count as blanks.
 _LETTERS_ONLY = bytes(c if c > 127 or chr(c).isalpha() else 32 for c in range(256))
 
@@ -163,27 +165,34 @@ def fit_languages(labelled: DataFrame, sample: int = 2000, clusters: int = 4) ->
     """Learn from ``text`` and ``lang``; rows without either are ignored.
 
     Document frequencies cover all rows. The centroids are fitted on a
-    sample, chosen by a hash of the text, of about ``sample`` texts in all
-    and as many of each language. What is rejected depends on all rows again.
+    sample of distinct texts, chosen by hash: ``sample`` in all, or one a language, at most, and
+    equal numbers of each language where it has so many. What is rejected depends on all rows again.
     Without rows, every text is rejected.
     """
     ship_package()
     labelled = labelled.select("text", "lang").filter("text is not null and lang is not null")
-    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    distinct = F.approx_count_distinct(F.xxhash64("text"))
+    sizes = {r["lang"]: r["texts"] for r in labelled.groupBy("lang").agg(distinct.alias("texts")).collect()}
     if not sizes:
         return LanguageModel(np.zeros(0), np.zeros((0, DIMENSIONS)), [], np.zeros((0, _BANDS)))
     seen = _document_frequencies(labelled)
     idf = np.log((1 + seen[-1]) / (1 + seen[:-1])).astype(np.float32) + 1
 
-    each = sample / len(sizes)
-    share = F.element_at(F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, each / n))]), F.col("lang"))
+    each = max(1, sample // len(sizes))
+    share = F.element_at(F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, _SPARE * each / n))]), F.col("lang"))
 
     @F.pandas_udf("binary")
     def counted(texts: pd.Series) -> pd.Series:
         return pd.Series([np.minimum(trigram_counts(t), 60000).astype(np.uint16).tobytes() for t in texts])
 
-    chosen = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20)
-    rows = labelled.filter(chosen).select("lang", counted("text").alias("counts")).collect()
+    chosen = (
+        labelled.withColumn("place", F.shiftrightunsigned(F.xxhash64("text"), 1))
+        .filter(F.col("place") < share * 2.0**63)
+        .groupBy("lang", "place").agg(F.first("text").alias("text"))
+        .withColumn("nr", F.row_number().over(Window.partitionBy("lang").orderBy("place")))
+        .filter(F.col("nr") <= each)
+    )
+    rows = chosen.select("lang", counted("text").alias("counts")).collect()
     model = LanguageModel(idf, np.zeros((0, DIMENSIONS), np.float32), [], np.zeros((0, _BANDS)))
     counts = np.stack([np.frombuffer(r["counts"], np.uint16) for r in rows]).astype(np.float32) if rows else np.zeros((0, DIMENSIONS), np.float32)
     langs = np.array([r["lang"] for r in rows], object)
