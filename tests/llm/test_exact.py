@@ -40,3 +40,10 @@ def test_kept_documents_keep_their_columns(spark):
 def test_empty_table(spark):
     assert exact.copy_groups(_docs(spark, [])).count() == 0
     assert exact.drop_copies(_docs(spark, [])).count() == 0
+
+
+def test_a_document_loaded_twice_stays_once(spark):
+    rows = [(1, "a b", "x"), (1, "a b", "x"), (1, "a  b", "x"), (None, "c", "y"), (None, "c", "y"), (2, "ab", "z"), (1, "d", "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = [tuple(r) for r in exact.drop_copies(docs).collect()]
+    assert sorted(got, key=str) == [(1, "a  b", "x"), (1, "d", "x"), (None, "c", "y")]

@@ -110,7 +110,8 @@ def drop_copies(docs: DataFrame, salts: int = 8) -> DataFrame:
     """The documents that :func:`copy_groups` keeps, with all their columns.
 
     The rows to keep are found by content digest and id together, so no task
-    gets a whole group of copies.
+    gets a whole group of copies. Of rows that share both, the one with the
+    most characters stays.
     """
     single, clashing = _groups(docs, salts, sha256)
     kept = single.select("digest", "keep")
@@ -120,4 +121,6 @@ def drop_copies(docs: DataFrame, salts: int = 8) -> DataFrame:
     marked = docs.withColumn(name, sha256(F.regexp_replace(text_of("text"), SPACE, "")))
     row_id = F.coalesce(marked["doc_id"].cast("long"), F.lit(LAST_ID))
     same = (marked[name] == kept["digest"]) & (row_id == kept["keep"])
-    return marked.join(kept, same, "left_semi").drop(name)
+    order = F.struct(F.length(text_of("text")), F.xxhash64("text"))
+    one = F.max_by(F.struct(*[marked[c] for c in docs.columns]), order)
+    return marked.join(kept, same, "left_semi").groupBy(name, "doc_id").agg(one.alias("row")).select("row.*")
