@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewpulse.llm import exact, language, lines, mixing, packing, quality, secrets, simhash, tokenfiles
+from viewpulse.llm import (
+    alignment, bytebpe, exact, language, lines, mixing, packing, quality, secrets, simhash, tokenfiles, whitening,
+)
 from viewpulse.llm.common import shared_folder, stored
 from viewpulse.sources.tables import read_table
 
@@ -85,3 +87,38 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-copy group of each document."""
     groups = simhash.near_copies(read_table(spark, data_dir, "documents"), words=3, distance=2)
     return groups.select("doc_id", simhash.as_hex(F.col("print")).alias("fingerprint"), "component_id")
+
+
+def byte_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as byte-level token ids and back, as digests."""
+    vocabulary = bytebpe.ByteBPE(spark, tokenizer_path("byte_bpe_50k.tiktoken"))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    rows = vocabulary.decoded(vocabulary.encoded(docs))
+    return rows.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def aligned_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies fit together in each document."""
+    docs = read_table(spark, data_dir, "documents")
+    found = alignment.link_statistics(docs, tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model"))
+    return found.withColumnRenamed("digest", "groups_sha256")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str, components: int = 32) -> DataFrame:
+    """The first whitened components of all embeddings, which are first put
+    on a grid of whole numbers so that the fit can be checked exactly."""
+    vectors = read_table(spark, data_dir, "embeddings").filter(whitening.usable(F.col("embedding")))
+    grid = F.transform("embedding", lambda c: F.floor(c.cast("double") * 64) + 1000000)
+    rows = vectors.select("vec_id", grid.alias("vector"))
+    model = whitening.fit_whitening(rows, "vector", components)
+    error = whitening.identity_error(rows, "vector", model)
+    found = whitening.whitened_components(whitening.deviations(rows, "vector", model), "vector", model)
+    return found.select(
+        "vec_id", "component", F.lit(model.count).cast("long").alias("n"), "deviation", "whitened", "explained",
+        F.lit(error).alias("identity_error"),
+    )
