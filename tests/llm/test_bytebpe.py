@@ -7,7 +7,7 @@ import random
 import pytest
 import tiktoken
 
-from viewpulse.llm.bytebpe import SPLIT, ByteBPE, TextEncoder, Transducer, read_ranks
+from viewpulse.llm.bytebpe import SPLIT, ByteBPE, TextEncoder, Transducer, decode, read_ranks
 from viewpulse.llm.queries import tokenizer_path
 
 TEXTS = [
@@ -37,7 +37,7 @@ def test_ids_equal_the_library_s(path, library):
     for text in texts:
         ids = encoder.encode(text).tolist()
         assert ids == library.encode_ordinary(text)
-        assert encoder.decode(ids, size=3) == text
+        assert decode(encoder.transducer.tokens, ids, size=3) == text
 
 
 def test_tokens_that_merging_never_makes():
@@ -57,6 +57,7 @@ def test_columns(spark, path, library):
     assert [r.own for r in rows] == [library.encode_ordinary(t or "") for t in TEXTS]
     assert [r.back for r in rows] == [t or "" for t in TEXTS]
     assert {r.decoded for r in rows} == {"kept"}
+    assert vocabulary.encoded(docs, back="text").filter("text is null").count() == 0
     cut = spark.createDataFrame([(library.encode_ordinary("👩")[:1],), (None,)], "ids array<int>")
     assert {r.decoded for r in vocabulary.decoded(cut).collect()} == {"�", ""}
     assert vocabulary.encoded(docs.limit(0)).count() == 0

@@ -11,7 +11,7 @@ from __future__ import annotations
 import base64
 import codecs
 import os
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from itertools import chain
 
 import numpy as np
@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewpulse.llm.common import ship_package
+from viewpulse.llm.common import ship_package, unused
 
 #: How texts are split; each match is encoded by itself.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -164,7 +164,6 @@ class TextEncoder(dict):
         super().__init__()
         self.transducer, self.most_pieces = Transducer(ranks), most_pieces
         self.pieces = regex.compile(split).findall
-        self.tokens = self.transducer.tokens
 
     def __missing__(self, piece: str) -> tuple[int, ...]:
         ids = self.transducer.encode(piece.encode())
@@ -190,26 +189,30 @@ class TextEncoder(dict):
         ]
         return parts[0] if len(parts) == 1 else np.concatenate(parts)
 
-    def decode(self, ids: Sequence[int], size: int = 1 << 16) -> str:
-        """The text of ids, decoded block by block. The decoder is a state
-        machine that waits for the rest of a character cut by a block or token;
-        bytes that are no UTF-8 give U+FFFD."""
-        text = codecs.getincrementaldecoder("utf-8")("replace")
-        token = self.tokens.__getitem__
-        parts = [text.decode(b"".join(map(token, ids[at : at + size]))) for at in range(0, len(ids), size)]
-        return "".join([*parts, text.decode(b"", final=True)])
 
+def decode(tokens: Mapping[int, bytes], ids: Sequence[int], size: int = 1 << 16) -> str:
+    """The text of ids, decoded block by block. The decoder is a state machine
+    that waits for the rest of a character cut by a block or token; bytes that
+    are no UTF-8 give U+FFFD."""
+    text = codecs.getincrementaldecoder("utf-8")("replace")
+    parts = [text.decode(b"".join(map(tokens.__getitem__, ids[at : at + size]))) for at in range(0, len(ids), size)]
+    return "".join([*parts, text.decode(b"", final=True)])
 
-_encoders: dict[tuple, TextEncoder] = {}
 
+_made: dict[Callable, tuple] = {}
 
-def _encoder(shared, split: str) -> TextEncoder:
-    """This process's encoder, kept between tasks."""
-    key = (shared.id if hasattr(shared, "id") else id(shared), split)
-    if key not in _encoders:
-        _encoders.clear()
-        _encoders[key] = TextEncoder(shared.value, split)
-    return _encoders[key]
+
+def _kept(make: Callable, shared, *more):
+    """What ``make`` gives for a broadcast value, kept by this process between
+    tasks; the value of another broadcast replaces it."""
+    key = hash(frozenset(shared.value.items())), *more
+    if make not in _made or _made[make][0] != key:
+        _made[make] = key, make(shared.value, *more)
+    return _made[make][1]
+
+
+def _tokens(ranks: Mapping[bytes, int]) -> dict[int, bytes]:
+    return {nr: token for token, nr in ranks.items()}
 
 
 class ByteBPE:
@@ -223,33 +226,38 @@ class ByteBPE:
         ship_package()
         self.shared, self.split = spark.sparkContext.broadcast(read_ranks(path)), split
 
-    def _with(self, df: DataFrame, name: str, kind: str, source, values) -> DataFrame:
-        shared, split = self.shared, self.split
-
-        @F.arrow_udf(kind)
-        def of(column: pa.Array) -> pa.Array:
-            return values(_encoder(shared, split), column)
-
-        # Spark repeats a deterministic function for each column that uses it.
-        return df.withColumn(name, of.asNondeterministic()(source))
-
-    def encoded(self, df: DataFrame, text: str = "text", into: str = "ids") -> DataFrame:
+    def encoded(self, df: DataFrame, text: str = "text", into: str = "ids", back: str | None = None) -> DataFrame:
         """``df`` with the token ids of ``text`` as ``into``, which replaces a
         column of that name. A NULL or empty text has no ids. Names of special
-        tokens inside a text are ordinary text."""
+        tokens inside a text are ordinary text. ``back`` names a column for
+        the text decoded from the ids, to see that nothing was lost."""
+        shared, split = self.shared, self.split
 
-        def ids(encoder: TextEncoder, column: pa.Array) -> pa.Array:
-            found = [encoder.encode(t.as_buffer().to_pybytes().decode("utf-8", "replace")) for t in column]
+        @F.arrow_udf("ids array<int>, back string")
+        def ids(column: pa.Array) -> pa.Array:
+            encoder = _kept(TextEncoder, shared, split)
+            found, texts = [], []
+            for text in column:
+                found.append(encoder.encode(text.as_buffer().to_pybytes().decode("utf-8", "replace")))
+                texts.append(decode(encoder.transducer.tokens, found[-1].tolist()) if back else None)
             offsets = np.cumsum([0, *map(len, found)]).astype(np.int32)
-            return pa.ListArray.from_arrays(offsets, np.concatenate([np.empty(0, np.int32), *found]))
+            own = pa.ListArray.from_arrays(offsets, np.concatenate([np.empty(0, np.int32), *found]))
+            return pa.StructArray.from_arrays([own, pa.array(texts, pa.string())], ["ids", "back"])
 
-        return self._with(df, into, "array<int>", F.coalesce(F.col(text), F.lit("")).cast("binary"), ids)
+        name = unused(df, "encoded")
+        # Spark repeats a deterministic function for each column that uses it.
+        rows = df.withColumn(name, ids.asNondeterministic()(F.coalesce(F.col(text), F.lit("")).cast("binary")))
+        parts = {into: F.col(f"{name}.ids")} | ({back: F.col(f"{name}.back")} if back else {})
+        return rows.withColumns(parts).drop(name)
 
     def decoded(self, df: DataFrame, ids: str = "ids", into: str = "decoded") -> DataFrame:
         """``df`` with the text of the token ids as ``into``. NULL ids give an
         empty text."""
+        shared = self.shared
 
-        def texts(encoder: TextEncoder, column: pa.Array) -> pa.Array:
-            return pa.array([encoder.decode(own.values.to_numpy().tolist() if own.is_valid else []) for own in column], pa.string())
+        @F.arrow_udf("string")
+        def texts(column: pa.Array) -> pa.Array:
+            tokens = _kept(_tokens, shared)
+            return pa.array([decode(tokens, own.values.to_numpy().tolist() if own.is_valid else []) for own in column], pa.string())
 
-        return self._with(df, into, "string", F.col(ids), texts)
+        return df.withColumn(into, texts(ids))

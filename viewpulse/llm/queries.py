@@ -93,7 +93,7 @@ def byte_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as byte-level token ids and back, as digests."""
     vocabulary = bytebpe.ByteBPE(spark, tokenizer_path("byte_bpe_50k.tiktoken"))
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    rows = vocabulary.decoded(vocabulary.encoded(docs))
+    rows = vocabulary.encoded(docs, back="decoded")
     return rows.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
