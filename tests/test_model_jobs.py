@@ -15,7 +15,7 @@ from viewpulse.operators.model import Setting
 from viewpulse.plans import modelling
 from viewpulse.plans.common import daily_history
 
-SETTINGS = [Setting(0.1, 2, 4), Setting(0.1, 2, 3), Setting(0.3, 3, 8)]
+SETTINGS = [Setting(0.1, 2, 4), Setting(0.1, 2, 9), Setting(0.3, 3, 4), Setting(0.3, 3, 8)]
 
 
 def _days(first: int, last: int) -> list[tuple]:
@@ -46,7 +46,7 @@ def folder(spark, tmp_path_factory) -> str:
 @pytest.fixture(scope="module")
 def run(spark, folder, tmp_path_factory) -> modelling.TrainingRun:
     out = str(tmp_path_factory.mktemp("run"))
-    return modelling.TrainingRun(spark, daily_history(spark, folder), out, SETTINGS, rounds=4, folds=3, parallel_fits=3)
+    return modelling.TrainingRun(spark, daily_history(spark, folder), out, SETTINGS, rounds=4, folds=3)
 
 
 def test_both_searches_select_their_best_setting(spark, folder, run):
@@ -54,7 +54,8 @@ def test_both_searches_select_their_best_setting(spark, folder, run):
         rows = job(spark, folder, run).collect()
         assert [(r.learning_rate, r.max_depth, r.num_leaves) for r in rows] == [
             (s.learning_rate, s.max_depth, s.num_leaves) for s in SETTINGS]
-        assert rows[0][metric] == rows[1][metric]  # Both allow two levels.
+        assert rows[0][metric] == rows[1][metric]  # Two levels hold four leaves at most.
+        assert rows[2][metric] != rows[3][metric]
         assert [r[metric] for r in rows if r.selected] == [max(r[metric] for r in rows)]
 
 
@@ -70,7 +71,7 @@ def test_final_model_is_kept_and_explained(spark, folder, run):
     published = modelling.churn_model_job(spark, folder, run)
     labels = run.training()
     assert published.count() == labels.count()
-    assert os.path.isdir(f"{run.out}/model/data")
+    assert spark.read.parquet(f"{run.out}/model").count() == run.rounds
     assert published.where("predicted_churn != cast(risk_score >= 0.5 as int)").count() == 0
     assert spark.read.parquet(f"{run.out}/evaluation").first().roc_auc > 0.7
 

@@ -114,18 +114,6 @@ def class_balance(labelled: DataFrame, label: str = LABEL) -> DataFrame:
     )
 
 
-def with_class_weight(df: DataFrame, balance: DataFrame, label: str = LABEL, name: str = "weight") -> DataFrame:
-    """Add a sample weight: ``pos_weight`` on positives, 1 on negatives.
-
-    ``balance`` is a single-row aggregate, joined on a constant key.
-    """
-    b = balance.select(F.col("pos_weight").alias("_pw")).withColumn("_one", F.lit(1))
-    joined = df.withColumn("_one", F.lit(1)).join(F.broadcast(b), "_one")
-    return joined.withColumn(
-        name, F.when(F.col(label) == 1, F.col("_pw")).otherwise(F.lit(1.0))
-    ).drop("_one", "_pw")
-
-
 def stratified_folds(
     df: DataFrame,
     k: int = 5,

@@ -12,12 +12,12 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
 from functools import reduce
 
-from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from viewpulse.operators import churn, explain, features, model, scores, timeseries
+from viewpulse.operators import boosting, churn, explain, features, model, scores, timeseries
 from viewpulse.operators.features import FEATURES, LABEL
+from viewpulse.operators.trees import Tree
 from viewpulse.plans.common import daily_history, keep, output_dir
 from viewpulse.plans.labelling import LABELLED_CTE, labelled_rows
 from viewpulse.sources.tables import publish_table, reliable_checkpoint
@@ -85,32 +85,33 @@ def _with_features(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
     return coded.select("*", *features.calendar_parts(F.col("event_date"), "event_date"))
 
 
-def _one_fit_each(settings: Sequence[model.Setting]) -> dict[tuple, model.Setting]:
-    """Settings by what the learner makes of them: some give the same trees."""
-    out: dict[tuple, model.Setting] = {}
-    for s in settings:
-        out.setdefault((s.learning_rate, s.tree_depth), s)
-    return out
+#: A model of a search: setting, fold left out (None: none), class-weighted.
+Key = tuple[model.Setting, int | None, bool]
+
+
+def _plain(setting: model.Setting) -> model.Setting:
+    """Settings that allow the same trees are one, and fitted once."""
+    return model.Setting(setting.learning_rate, setting.max_depth, setting.leaves)
 
 
 class TrainingRun:
     """All that is learned from one state of the daily table.
 
     Each step writes its table under ``out`` when it is first asked for, and
-    the steps after it start from those files. ``parallel_fits`` models are
-    fitted at a time: boosting runs many small jobs, so several keep a cluster
-    busy, but each holds its own sample of the rows in memory.
+    the steps after it start from those files. The models of a search are
+    grown side by side, see ``boosting``; ``rows_per_task`` is its limit for
+    models that are grown in a task each.
     """
 
     def __init__(
         self, spark: SparkSession, daily: DataFrame, out: str, settings: Sequence[model.Setting] | None = None,
-        rounds: int = model.ROUNDS, folds: int = FOLDS, parallel_fits: int = 8,
+        rounds: int = model.ROUNDS, folds: int = FOLDS, rows_per_task: int = 500_000,
     ):
         self.spark, self.daily, self.out = spark, daily, out
         self.settings = list(settings or model.grid())
-        self.rounds, self.folds, self.parallel_fits = rounds, folds, parallel_fits
+        self.rounds, self.folds, self.rows_per_task = rounds, folds, rows_per_task
         self._tables: dict[str, DataFrame] = {}
-        self._trees: list | None = None
+        self._models: dict[Key, list[Tree]] = {}
 
     def _table(self, name: str, make: Callable[[], DataFrame]) -> DataFrame:
         if name not in self._tables:
@@ -121,7 +122,7 @@ class TrainingRun:
         return self._table("dictionary", lambda: features.code_dictionary(labelled_rows(self.daily)))
 
     def training(self) -> DataFrame:
-        """Features, label, fold, class weight and row keys.
+        """Features, label, fold and row keys.
 
         Spark chooses the number of files by their size, and fits read the
         table in those parts.
@@ -133,40 +134,51 @@ class TrainingRun:
             table = _with_features(rows, self.dictionary()).select(
                 *FEATURES, F.col(LABEL).cast("int").alias(LABEL), "fold", "domain_code_original", "event_date"
             )
-            weighted = features.with_class_weight(table, features.class_balance(lab))
-            return weighted.hint("rebalance").sortWithinPartitions("domain_code", "event_date")
+            return table.hint("rebalance").sortWithinPartitions("domain_code", "event_date")
 
         return self._table("training", make)
 
-    def round_series(self, weighted: bool, settings: Sequence[model.Setting] | None = None) -> DataFrame:
+    def grow(self, rows: DataFrame, fits: Sequence[boosting.Fit]) -> list[list[Tree]]:
+        return boosting.fit_all(
+            rows, fits, FEATURES, LABEL, ["domain_code_original", "event_date"], self.rounds, self.rows_per_task, seed=model.SEED
+        )
+
+    def models(self, keys: Sequence[Key]) -> list[list[Tree]]:
+        """The trees of several models; those not grown yet are grown together."""
+        todo = [key for key in dict.fromkeys(keys) if key not in self._models]
+        if todo:
+            balance = features.class_balance(self.training()).first()
+            fits = [
+                boosting.Fit(s.learning_rate, s.max_depth, s.leaves, fold, balance.pos_weight if weighted else 1.0)
+                for s, fold, weighted in todo
+            ]
+            self._models |= zip(todo, self.grow(self.training(), fits))
+        return [self._models[key] for key in keys]
+
+    def round_series(self, weighted: bool, settings: Sequence[model.Setting] | None = None, final: bool = False) -> DataFrame:
         """Validation ROC AUC and average precision after every round, per
-        ``learning_rate``, ``depth`` and fold, up to where patience ends."""
-        parts = []
-        for (rate, depth), setting in _one_fit_each(settings or self.settings).items():
-            parts.append((f"{'weighted' if weighted else 'plain'}_{rate}_{depth}", setting))
-        todo = [(name, setting) for name, setting in parts if name not in self._tables]
+        ``learning_rate``, ``max_depth``, ``leaves`` and fold, up to where
+        patience ends. With ``final``, each setting is also fitted on all rows
+        on the way, so that the one selected is ready."""
+        plain = list(dict.fromkeys(map(_plain, settings or self.settings)))
+        names = {s: f"rounds_{'weighted' if weighted else 'plain'}_{s.learning_rate}_{s.max_depth}_{s.leaves}" for s in plain}
+        todo = [s for s in plain if names[s] not in self._tables]
         if todo:
-            self._evaluate_rounds(todo, weighted)
-        return reduce(DataFrame.unionByName, [self._tables[name] for name, _ in parts])
-
-    def _evaluate_rounds(self, todo: list[tuple[str, model.Setting]], weighted: bool) -> None:
-        train = self.training()
-        rows = model.assemble(train).select("features", "label", "weight", "fold").cache()
-        plan = [(i, fold) for i in range(len(todo)) for fold in range(self.folds)]
-        weight = "weight" if weighted else None
-        fitted = model.fit_many(
-            [(rows.where(F.col("fold") != fold), todo[i][1], weight, self.rounds) for i, fold in plan], self.parallel_fits
-        )
-        rows.unpersist()
-        trees = {key: model.extract_trees(self.spark, m, f"{self.out}/fold_models") for key, m in zip(plan, fitted)}
-        valid = train.select(*FEATURES, LABEL, "fold", F.explode(F.array(*[F.lit(i) for i in range(len(todo))])).alias("setting"))
+            keys = [(s, fold, weighted) for s in todo for fold in range(self.folds)]
+            trees = self.models([*keys, *((s, None, weighted) for s in todo if final)])
+            self._evaluate_rounds({names[s]: s for s in todo}, dict(zip(((todo.index(s), fold) for s, fold, _ in keys), trees)))
+        return reduce(DataFrame.unionByName, [self._tables[names[s]] for s in plain])
+
+    def _evaluate_rounds(self, todo: dict[str, model.Setting], trees: dict[tuple[int, int], list[Tree]]) -> None:
+        numbers = F.explode(F.array(*[F.lit(i) for i in range(len(todo))])).alias("setting")
+        valid = self.training().select(*FEATURES, LABEL, "fold", numbers)
         group = ["setting", "fold"]
         series = model.early_stopping(model.round_metrics(model.round_points(valid, trees, group), group), group)
-        path = f"{self.out}/rounds_{'_and_'.join(name for name, _ in todo)}"
-        stored = keep(self.spark, series, path)
-        for i, (name, setting) in enumerate(todo):
+        stored = keep(self.spark, series, f"{self.out}/{'_and_'.join(todo)}")
+        for i, (name, setting) in enumerate(todo.items()):
             self._tables[name] = stored.where(F.col("setting") == i).drop("setting").select(
-                F.lit(setting.learning_rate).alias("learning_rate"), F.lit(setting.tree_depth).alias("depth"), "*"
+                F.lit(setting.learning_rate).alias("learning_rate"), F.lit(setting.max_depth).alias("max_depth"),
+                F.lit(setting.leaves).alias("leaves"), "*",
             )
 
     def tuning(self, weighted: bool, metric: str) -> DataFrame:
@@ -174,16 +186,17 @@ class TrainingRun:
         ``selected`` marks the one with the highest mean of ``metric``."""
 
         def make() -> DataFrame:
-            at_best = self.round_series(weighted).where("round = best_round").groupBy("learning_rate", "depth").agg(
+            series = self.round_series(weighted, final=weighted)
+            at_best = series.where("round = best_round").groupBy("learning_rate", "max_depth", "leaves").agg(
                 F.avg("roc_auc").alias("mean_auc"), F.avg("average_precision").alias("mean_ap")
             )
             grid = self.spark.createDataFrame(
-                [(i, s.learning_rate, s.tree_depth, s.max_depth, s.num_leaves) for i, s in enumerate(self.settings)],
-                "grid_order int, learning_rate double, depth int, max_depth int, num_leaves int",
+                [(i, s.learning_rate, s.max_depth, s.leaves, s.num_leaves) for i, s in enumerate(self.settings)],
+                "grid_order int, learning_rate double, max_depth int, leaves int, num_leaves int",
             )
             # One row per setting: a global order over them is trivial.
             best = Window.orderBy(F.col(metric).desc_nulls_last(), F.col("grid_order"))
-            return grid.join(at_best, ["learning_rate", "depth"], "left").withColumn("selected", F.row_number().over(best) == 1)
+            return grid.join(at_best, ["learning_rate", "max_depth", "leaves"], "left").withColumn("selected", F.row_number().over(best) == 1)
 
         return self._table(f"tuning_{'weighted' if weighted else 'plain'}", make)
 
@@ -191,24 +204,15 @@ class TrainingRun:
         row = self.tuning(True, "mean_ap").where("selected").first()
         return model.Setting(row.learning_rate, row.max_depth, row.num_leaves)
 
-    def final_model(self) -> GBTClassificationModel:
+    def trees(self) -> list[Tree]:
         """The selected setting fitted on all labelled rows, kept as ``model``."""
-        path = f"{self.out}/model"
-        if self._trees is None:
-            fitted = model.fit(model.assemble(self.training()), self.selected_setting(), "weight", self.rounds)
-            fitted.write().overwrite().save(path)
-            self._trees = model.saved_trees(self.spark, fitted, path)
-        return GBTClassificationModel.load(path)
-
-    def trees(self) -> list:
-        self.final_model()
-        return self._trees
+        (trees,) = self.models([(_plain(self.selected_setting()), None, True)])
+        self._table("model", lambda: model.tree_table(self.spark, trees))
+        return trees
 
     def scored(self) -> DataFrame:
         """The training rows with their risk scores."""
-        return self._table(
-            "scored", lambda: model.score_risk(self.final_model(), model.assemble(self.training())).drop("features", "label")
-        )
+        return self._table("scored", lambda: model.score_risk(self.training(), self.trees()))
 
     def shap_values(self) -> DataFrame:
         """Per scored row and feature: value, contribution, base value and
@@ -328,7 +332,7 @@ def risk_watchlist(spark: SparkSession, data_dir: str, run: TrainingRun | None =
     run = run or current_run(spark, data_dir)
     newest = run.daily.agg(F.max("event_date")).first()[0]
     days = _with_features(churn.last_days(timeseries.fill_gaps(run.daily)), run.dictionary())
-    scored = model.score_risk(run.final_model(), model.assemble(days, label="count_views")).drop("features", "label")
+    scored = model.score_risk(days, run.trees())
     explained = explain.contributions(
         scored, run.trees(), ["domain_code_original", "event_date", "count_views", "risk_score"]
     )
@@ -385,10 +389,9 @@ def time_split_evaluation(
         cutoff = cutoff.date()
     before = train.where(F.col("event_date") < F.lit(cutoff - timedelta(days=gap_days)))
     after = train.where(F.col("event_date") >= F.lit(cutoff))
-    balance = features.class_balance(before)
-    before = features.with_class_weight(before.drop("weight"), balance)
-    fitted = model.fit(model.assemble(before), run.selected_setting(), "weight", run.rounds)
-    scored = model.score_risk(fitted, model.assemble(after)).select(
+    chosen, balance = run.selected_setting(), features.class_balance(before).first()
+    (trees,) = run.grow(before, [boosting.Fit(chosen.learning_rate, chosen.max_depth, chosen.leaves, None, balance.pos_weight)])
+    scored = model.score_risk(after, trees).select(
         F.lit("time_split").alias("evaluation"), "risk_score", "churn"
     )
     curve = scores.score_curve(scores.valid_scores(scored, keep=["evaluation"]), ["evaluation"])
