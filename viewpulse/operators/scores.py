@@ -94,14 +94,15 @@ def pr_curve(curve: DataFrame, group: Sequence[str] = GROUP, score: str = SCORE)
 
 def roc_curve(curve: DataFrame, group: Sequence[str] = GROUP, score: str = SCORE) -> DataFrame:
     """False and true positive rates per distinct score, plus an origin row
-    (threshold NULL, both rates 0) per group. Collinear points are kept."""
+    (threshold NULL, both rates 0) per group. Collinear points are kept. A
+    rate is NULL on all rows of a group without rows of its class."""
     pts = curve.select(
         *group, F.col(score).alias("threshold"),
         ratio("fp", "N").alias("fpr"), ratio("tp", "P").alias("tpr"),
     )
-    origin = curve.select(*group).distinct().select(
+    origin = curve.select(*group, "P", "N").distinct().select(
         *group, F.lit(None).cast("double").alias("threshold"),
-        F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr"),
+        F.when(F.col("N") > 0, 0.0).alias("fpr"), F.when(F.col("P") > 0, 0.0).alias("tpr"),
     )
     return pts.unionByName(origin)
 

@@ -156,9 +156,9 @@ class TrainingRun:
         return [self._models[key] for key in keys]
 
     def round_series(self, weighted: bool, settings: Sequence[model.Setting] | None = None, final: bool = False) -> DataFrame:
-        """Validation ROC AUC and average precision after every round, per
-        ``learning_rate``, ``max_depth``, ``leaves`` and fold, up to where
-        patience ends. With ``final``, each setting is also fitted on all rows
+        """Validation ROC AUC after every round, per ``learning_rate``,
+        ``max_depth``, ``leaves`` and fold, up to where patience ends, and
+        the average precision at the best round on that round's row. With ``final``, each setting is also fitted on all rows
         on the way, so that the one selected is ready."""
         plain = list(dict.fromkeys(map(_plain, settings or self.settings)))
         names = {s: f"rounds_{'weighted' if weighted else 'plain'}_{s.learning_rate}_{s.max_depth}_{s.leaves}" for s in plain}
@@ -173,8 +173,13 @@ class TrainingRun:
         numbers = F.explode(F.array(*[F.lit(i) for i in range(len(todo))])).alias("setting")
         valid = self.training().select(*FEATURES, LABEL, "fold", numbers)
         group = ["setting", "fold"]
-        series = model.early_stopping(model.round_metrics(model.round_points(valid, trees, group), group), group)
-        stored = keep(self.spark, series, f"{self.out}/{'_and_'.join(todo)}")
+        path = f"{self.out}/{'_and_'.join(todo)}"
+        series = keep(self.spark, model.early_stopping(model.round_auc(valid, trees, group), group), f"{path}_auc")
+        best = {(r.setting, r.fold): trees[r.setting, r.fold][: r.best_round] for r in series.where("round = best_round").collect()}
+        curve = scores.curve_of_points(model.last_round_points(valid, best, group), group, score="margin")
+        precision = scores.average_precision(curve, group).withColumn("at", F.lit(True))
+        series = series.withColumn("at", F.col("round") == F.col("best_round"))
+        stored = keep(self.spark, series.join(precision, [*group, "at"], "left").drop("at"), path)
         for i, (name, setting) in enumerate(todo.items()):
             self._tables[name] = stored.where(F.col("setting") == i).drop("setting").select(
                 F.lit(setting.learning_rate).alias("learning_rate"), F.lit(setting.max_depth).alias("max_depth"),

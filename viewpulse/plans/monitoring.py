@@ -189,7 +189,8 @@ ROC_CURVE_SQL = (
     f"WITH {_CURVE} SELECT model_version, risk_score AS threshold, "
     "CASE WHEN N = 0 THEN NULL ELSE fp / CAST(N AS DOUBLE) END AS fpr, "
     "CASE WHEN P = 0 THEN NULL ELSE tp / CAST(P AS DOUBLE) END AS tpr FROM curve "
-    "UNION ALL SELECT DISTINCT model_version, CAST(NULL AS DOUBLE), 0.0::DOUBLE, 0.0::DOUBLE FROM valid"
+    "UNION ALL SELECT DISTINCT model_version, CAST(NULL AS DOUBLE), "
+    "CASE WHEN N > 0 THEN 0.0::DOUBLE END, CASE WHEN P > 0 THEN 0.0::DOUBLE END FROM curve"
 )
 
 # Pairwise definition: share of (positive, negative) pairs ranked correctly.
