@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 
 import pytest
@@ -40,5 +41,23 @@ def test_same_rows_in_fewer_files(spark, scratch, target_size, most):
         assert old == new
 
 
+@pytest.mark.parametrize("tasks", [1, 3, 50])
+def test_files_come_near_the_target_size(spark, scratch, tasks):
+    layout = Layout(spark, scratch)
+    rows = spark.range(0, 40000, 1, 80).select(
+        F.sha2(F.col("id").cast("string"), 256).alias("value"), F.lit(None).cast("timestamp").alias("_ingested_at"), F.lit("/a").alias("_source_path")
+    )
+    rows.write.parquet(layout.table("bronze"))
+    before, target = spark.conf.get("spark.sql.shuffle.partitions"), 100_000
+    spark.conf.set("spark.sql.shuffle.partitions", tasks)
+    try:
+        compaction.merge_files(spark, layout, "bronze", target)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    folder = layout.table("bronze_merged")
+    sizes = [os.path.getsize(os.path.join(folder, f)) for f in os.listdir(folder) if f.endswith(".parquet")]
+    assert len(sizes) > 20 and all(target / 2 < size < 2 * target for size in sizes)
+
+
 def test_tables_without_rows(spark, scratch):
     assert compaction.merge_small_files(spark, Layout(spark, scratch)).count() == 0

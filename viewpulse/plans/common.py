@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewpulse.sources.tables import read_table, replace_table, workspace
+from viewpulse.sources.tables import read_table, workspace
 
 
 def daily_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,11 +34,11 @@ def output_dir(spark: SparkSession, out_dir: str | None, job: str) -> str:
     return f"{workspace(spark)}/viewpulse/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def keep(spark: SparkSession, df: DataFrame, path: str, partition_by=()) -> DataFrame:
-    """Replace the table at ``path`` with ``df`` and return it read back.
+def keep(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path``, a folder of this run, and return it read back.
 
     Reading back cuts the lineage: later steps start from stored files, so a
     lost executor never recomputes the upstream shuffles.
     """
-    replace_table(df, path, partition_by)
+    df.write.mode("overwrite").parquet(path)
     return spark.read.schema(df.schema).parquet(path)

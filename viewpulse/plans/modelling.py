@@ -302,13 +302,16 @@ def prediction_table(scored: DataFrame, threshold: float = 0.5) -> DataFrame:
     )
 
 
-def churn_model_job(spark: SparkSession, data_dir: str, run: TrainingRun | None = None) -> DataFrame:
+def churn_model_job(
+    spark: SparkSession, data_dir: str, run: TrainingRun | None = None, publish_as: str | None = None
+) -> DataFrame:
     """Tune, fit, score, evaluate (in-sample), explain and publish.
 
     Writes under the run's folder: ``model``, ``tuning_weighted``,
     ``evaluation`` (AUC, AP, suggested threshold, all marked in-sample),
     ``confusion``, ``classification_report``, ``shap_values`` and the
-    published ``predictions`` table, which accepts new columns.
+    published ``predictions`` table, which accepts new columns. ``publish_as``
+    names that table in Spark's catalog.
     """
     run = run or current_run(spark, data_dir)
     scored = run.scored()
@@ -323,16 +326,18 @@ def churn_model_job(spark: SparkSession, data_dir: str, run: TrainingRun | None
     keep(spark, scores.classification_report(cm, ["evaluation"]), f"{run.out}/classification_report")
     run.shap_values()
 
-    path = f"{run.out}/predictions"
-    publish_table(spark, prediction_table(scored).select(*PREDICTION_COLUMNS), path)
-    return spark.read.parquet(path).select(*PREDICTION_COLUMNS)
+    version = publish_table(spark, prediction_table(scored).select(*PREDICTION_COLUMNS), f"{run.out}/predictions", name=publish_as)
+    return spark.read.parquet(version).select(*PREDICTION_COLUMNS)
 
 
-def risk_watchlist(spark: SparkSession, data_dir: str, run: TrainingRun | None = None) -> DataFrame:
+def risk_watchlist(
+    spark: SparkSession, data_dir: str, run: TrainingRun | None = None, publish_as: str | None = None
+) -> DataFrame:
     """Domains ranked by the risk of their latest day, with the main reason.
 
     No day follows a domain's last one, so its outcome is open. The list is
-    published under the run's folder as ``watchlist``.
+    published under the run's folder as ``watchlist``, and in Spark's catalog
+    as ``publish_as``.
     """
     run = run or current_run(spark, data_dir)
     newest = run.daily.agg(F.max("event_date")).first()[0]
@@ -348,9 +353,8 @@ def risk_watchlist(spark: SparkSession, data_dir: str, run: TrainingRun | None =
         F.when(F.col("risk_score") >= 0.5, 1).otherwise(0).cast("int").alias("predicted_churn"),
         "risk_rank", explain.top_feature().alias("top_feature"),
     )
-    path = f"{run.out}/watchlist"
-    publish_table(spark, table, path)
-    return spark.read.schema(table.schema).parquet(path)
+    version = publish_table(spark, table, f"{run.out}/watchlist", name=publish_as)
+    return spark.read.schema(table.schema).parquet(version)
 
 
 # ---------------------------------------------------------------- explanations

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewpulse.operators import churn, quality, timeseries
-from viewpulse.sources.tables import replace_table
+from viewpulse.sources.tables import latest_version, replace_table
 from viewpulse.streaming import jobs
 from viewpulse.streaming.layout import Layout
 
@@ -27,9 +27,7 @@ REBUILT = ("daily", "padded", "labelled", "retention")
 
 
 def _rebuild(spark: SparkSession, layout: Layout, name: str, df: DataFrame, partition_by=()) -> DataFrame:
-    path = layout.table(name)
-    replace_table(df, path, partition_by)
-    return spark.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(replace_table(df, layout.table(name), partition_by))
 
 
 def refresh_all(
@@ -56,7 +54,7 @@ def refresh_all(
     jobs.clean_log_rows(spark, layout, run_id, max_files_per_trigger)
     jobs.quarantine_log_rows(spark, layout, run_id, max_files_per_trigger)
 
-    clean = spark.read.schema(jobs.CLEAN_SCHEMA).parquet(layout.folder("clean"))
+    clean = jobs.read_streamed(spark, layout, "clean")
     report = quality.quality_report(clean, run_id, now)
     report.write.mode("overwrite").parquet(f"{layout.folder('dq_reports')}/run={run_id}")
 
@@ -77,10 +75,11 @@ def table_row_counts(spark: SparkSession, root: str, min_rows_expected: int = 1)
 
     def counted(name: str) -> DataFrame:
         if name == "bronze":
-            rows = spark.read.schema(jobs.BRONZE_SCHEMA).parquet(layout.folder(name))
+            rows = jobs.read_streamed(spark, layout, name)
             counts = [F.count("*"), F.lit(None), F.lit(None)]
         else:
-            rows = jobs.domain_days(spark, layout.folder(name)).groupBy(jobs.KEY, jobs.DATE).agg(
+            folder = layout.folder(name)
+            rows = jobs.domain_days(spark, latest_version(spark, folder) or folder).groupBy(jobs.KEY, jobs.DATE).agg(
                 F.count("*").alias("n"), F.sum(F.col(jobs.VALUE).cast("decimal(20,0)")).alias("views")
             )
             counts = [F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.coalesce(F.sum("views"), F.lit(0))]

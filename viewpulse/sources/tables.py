@@ -1,32 +1,58 @@
-"""Table access by folder: batch reads, rebuilds and published tables.
+"""Table access by folder or name: batch reads, rebuilds, published tables.
 
-Tables are Parquet folders named ``<name>.parquet`` under a root folder. The
-root is always an argument; nothing here knows where data lives.
+Input tables are Parquet folders named ``<name>.parquet`` under a root folder,
+or tables of a database in Spark's catalog. The root is always an argument;
+nothing here knows where data lives.
+
+Tables that jobs replace have a folder per version. A version counts from the
+moment Spark marks its write as finished, so readers find the old table or the
+new one at any time, and a job that stops midway leaves the old one. Old
+versions stay for those who still read them; delete them when nobody does.
 """
 
 from __future__ import annotations
 
-import uuid
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+DATABASE = "database:"
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Batch scan of a named table under ``root``."""
+    """Batch scan of a named table under ``root``: a folder, or
+    ``database:<name>`` for a database of the catalog."""
+    if root.startswith(DATABASE):
+        return spark.table(f"{root.removeprefix(DATABASE)}.{name}")
     return spark.read.parquet(table_path(root, name))
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
+def _versions(spark: SparkSession, path: str) -> dict[int, str]:
+    """The versions of a replaced table and whether each is finished, as the
+    path to read or an empty text."""
     jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(jpath))
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = {}
+    for status in fs.listStatus(folder) if fs.exists(folder) else []:
+        if version := re.fullmatch(r"v(\d+)", status.getPath().getName()):
+            own = f"{path.rstrip('/')}/{version[0]}"
+            finished = fs.exists(jvm.org.apache.hadoop.fs.Path(f"{own}/_SUCCESS"))
+            found[int(version[1])] = own if finished else ""
+    return found
+
+
+def latest_version(spark: SparkSession, path: str) -> str | None:
+    """Where the current version of a replaced table lies, if there is one."""
+    finished = {nr: own for nr, own in _versions(spark, path).items() if own}
+    return finished[max(finished)] if finished else None
 
 
 def replace_table(
@@ -36,7 +62,8 @@ def replace_table(
     fmt: str = "parquet",
     cluster: bool = True,
 ) -> str:
-    """Create or replace a derived table at ``path``; returns the path.
+    """Create or replace a derived table at ``path`` with a new version;
+    returns the folder of that version.
 
     With ``partition_by`` and ``cluster`` the rows of a table partition are
     first brought together, so that it gets few files instead of one per task.
@@ -44,11 +71,12 @@ def replace_table(
     """
     if partition_by and cluster:
         df = df.hint("rebalance", *[F.col(c) for c in partition_by])
-    writer = df.write.format(fmt).mode("overwrite")
+    version = f"{path.rstrip('/')}/v{max(_versions(df.sparkSession, path), default=0) + 1:06d}"
+    writer = df.write.format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.save(path)
-    return path
+    writer.save(version)
+    return version
 
 
 def publish_table(
@@ -57,40 +85,24 @@ def publish_table(
     path: str,
     fmt: str = "parquet",
     merge_schema: bool = True,
+    name: str | None = None,
 ) -> str:
-    """Overwrite a published table, accepting new columns.
+    """Replace a published table, accepting new columns; returns the folder of
+    the new version.
 
-    With ``merge_schema`` the columns of the current table that the new rows
+    With ``merge_schema`` the columns of the current version that the new rows
     lack are kept as NULL columns, so readers of an older column never break.
-    Parquet overwrite is not atomic; pass another ``fmt`` where the catalog
-    offers a transactional one.
+    ``name`` is a view in Spark's catalog through which others read the table;
+    it is switched to the new version once that is complete.
     """
-    out = df
-    if merge_schema and path_exists(spark, path):
-        old = spark.read.format(fmt).load(path)
-        missing = [f for f in old.schema.fields if f.name not in df.columns]
-        if missing:
-            out = df.select(
-                "*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in missing]
-            )
-        # Overwriting a folder that the plan also reads needs the new rows
-        # materialised elsewhere first.
-        staged = f"{path.rstrip('/')}_staging_{uuid.uuid4().hex}"
-        out.write.format(fmt).mode("overwrite").save(staged)
-        spark.read.format(fmt).load(staged).write.format(fmt).mode("overwrite").save(path)
-        _remove_own(spark, staged)
-        return path
-    out.write.format(fmt).mode("overwrite").save(path)
-    return path
-
-
-def _remove_own(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder written earlier in the same call."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(jpath):
-        fs.delete(jpath, True)
+    old = latest_version(spark, path) if merge_schema else None
+    if old:
+        missing = [f for f in spark.read.format(fmt).load(old).schema.fields if f.name not in df.columns]
+        df = df.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in missing])
+    version = replace_table(df, path, fmt=fmt)
+    if name:
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {fmt}.`{version}`")
+    return version
 
 
 def workspace(spark: SparkSession) -> str:

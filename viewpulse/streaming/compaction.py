@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -37,11 +37,14 @@ def merge_files(spark: SparkSession, layout: Layout, name: str, target_size: int
     schema, partition_by = TABLES[name]
     rows = spark.read.schema(schema).parquet(layout.folder(name))
     before = _per_partition(rows, partition_by)
-    # One row per calendar day.
+    # One row per calendar day. Each part of a day is a task of its own, so the
+    # sizes of the files do not depend on how many tasks a shuffle has.
     parts = before.select("day", F.least("files", F.ceil(F.col("bytes") / target_size)).alias("parts"))
+    parts = parts.withColumn("first", F.sum("parts").over(Window.orderBy("day")) - F.col("parts"))
+    total = parts.agg(F.coalesce(F.sum("parts"), F.lit(0))).first()[0]
     day = F.col(DATE) if partition_by else F.lit(None).cast("date")
-    part = F.pmod(F.xxhash64(*schema.names), F.col("parts"))
-    spread = rows.join(F.broadcast(parts), day.eqNullSafe(F.col("day"))).repartition("day", part)
+    part = F.col("first") + F.pmod(F.xxhash64(*schema.names), F.col("parts"))
+    spread = rows.join(F.broadcast(parts), day.eqNullSafe(F.col("day"))).repartitionById(max(total, 1), part.cast("int"))
     writer = spread.select(*schema.names).write.mode("overwrite")
     path = layout.table(f"{name}_merged")
     (writer.partitionBy(*partition_by) if partition_by else writer).parquet(path)

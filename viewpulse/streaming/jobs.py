@@ -43,6 +43,13 @@ CLEAN_SCHEMA = StructType([
     StructField("event_date", DateType()),
 ])
 
+#: The streamed tables. Readers name the schema, so that one without rows reads.
+SCHEMAS = {
+    "bronze": BRONZE_SCHEMA,
+    "clean": CLEAN_SCHEMA,
+    "quarantine": StructType([*(CLEAN_SCHEMA[c] for c in parsing.PARSED_COLUMNS), StructField("dq_reason", StringType())]),
+}
+
 KEY, DATE, VALUE = "domain_code", "event_date", "count_views"
 
 
@@ -68,8 +75,16 @@ def ingest_raw_logs(
     return _run(writer, layout.checkpoint("bronze"))
 
 
-def read_bronze_stream(spark: SparkSession, layout: Layout) -> DataFrame:
-    return spark.readStream.schema(BRONZE_SCHEMA).parquet(layout.folder("bronze"))
+def read_streamed(spark: SparkSession, layout: Layout, name: str) -> DataFrame:
+    """The rows that the streams have written to one of ``SCHEMAS``."""
+    return spark.read.schema(SCHEMAS[name]).parquet(layout.folder(name))
+
+
+def _new_rows(spark: SparkSession, layout: Layout, name: str, max_files_per_trigger: int | None) -> DataFrame:
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(layout.folder(name))
 
 
 def clean_log_rows(spark: SparkSession, layout: Layout, run_id: str, max_files_per_trigger: int | None = None):
@@ -77,10 +92,7 @@ def clean_log_rows(spark: SparkSession, layout: Layout, run_id: str, max_files_p
 
     A stream of its own counts the four rules over all parsed rows.
     """
-    reader = spark.readStream.schema(BRONZE_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    parsed = parsing.parse_log_lines(reader.parquet(layout.folder("bronze")), run_id)
+    parsed = parsing.parse_log_lines(_new_rows(spark, layout, "bronze", max_files_per_trigger), run_id)
     clean = quality.clean_rows(parsed).select(*parsing.PARSED_COLUMNS)
     writer = (
         clean.writeStream.format("parquet").outputMode("append")
@@ -103,20 +115,14 @@ def record_expectations(spark: SparkSession, layout: Layout, run_id: str, max_fi
         counts = quality.expectation_metrics(batch).withColumn("run_id", F.lit(run_id))
         counts.coalesce(1).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
-    reader = spark.readStream.schema(BRONZE_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    parsed = parsing.parse_log_lines(reader.parquet(layout.folder("bronze")), run_id)
+    parsed = parsing.parse_log_lines(_new_rows(spark, layout, "bronze", max_files_per_trigger), run_id)
     return _run(parsed.writeStream.foreachBatch(record), layout.checkpoint("expectations"))
 
 
 def quarantine_log_rows(spark: SparkSession, layout: Layout, run_id: str, max_files_per_trigger: int | None = None):
     """Route failing rows of a second, independent bronze stream to
     ``quarantine`` with their first failing reason."""
-    reader = spark.readStream.schema(BRONZE_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    parsed = parsing.parse_log_lines(reader.parquet(layout.folder("bronze")), run_id)
+    parsed = parsing.parse_log_lines(_new_rows(spark, layout, "bronze", max_files_per_trigger), run_id)
     bad = quality.quarantine_rows(parsed).select(*parsing.PARSED_COLUMNS, "dq_reason")
     writer = bad.writeStream.format("parquet").outputMode("append").option("path", layout.table("quarantine"))
     return _run(writer, layout.checkpoint("quarantine"))
@@ -137,10 +143,7 @@ def _add_totals(path: str) -> Callable[[DataFrame, int], None]:
 
 
 def _follow_clean(spark: SparkSession, layout: Layout, table: str, max_files_per_trigger: int | None):
-    reader = spark.readStream.schema(CLEAN_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    rows = reader.parquet(layout.folder("clean"))
+    rows = _new_rows(spark, layout, "clean", max_files_per_trigger)
     return _run(rows.writeStream.foreachBatch(_add_totals(layout.folder(table))), layout.checkpoint(table))
 
 
