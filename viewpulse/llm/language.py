@@ -9,7 +9,6 @@ rejected.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,7 +21,6 @@ from viewpulse.llm.common import ship_package
 
 DIMENSIONS = 4096
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 _PIECE = 1 << 22
 # Texts with fewer than 2 ** _SHORTEST trigrams say too little to reject them.
 _SHORTEST = 5
@@ -72,13 +70,13 @@ class LanguageModel:
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
         """Language, cosine and whether the text is rejected, for each text."""
+        none = np.array([not any(map(str.isalpha, t or "")) for t in texts], bool)
         if not self.languages:
-            return [UNKNOWN] * len(texts), np.zeros(len(texts)), np.ones(len(texts), bool)
+            return [UNKNOWN] * len(texts), np.zeros(len(texts)), none
         counts = np.stack([trigram_counts(t) for t in texts])
         cosines = self.vectors(counts) @ self.centroids.T
         best = cosines.argmax(axis=1)
         score = np.clip(cosines.max(axis=1), 0, 1).astype(float)
-        none = np.array([not (t and _LETTER.search(t)) for t in texts])
         rejected = none | (score < self.floors[best, np.minimum(_band(counts), _BANDS - 1)])
         names = [UNKNOWN if n else self.languages[b] for n, b in zip(none, best)]
         return names, np.where(none, 0.0, score), rejected
@@ -167,7 +165,8 @@ def fit_languages(labelled: DataFrame, sample: int = 2000, clusters: int = 4) ->
     Document frequencies cover all rows. The centroids are fitted on a
     sample of distinct texts, chosen by hash: ``sample`` in all, or one a language, at most, and
     equal numbers of each language where it has so many. What is rejected depends on all rows again.
-    Without rows, every text is rejected.
+    Without rows, every text is ``UNKNOWN``, and only those without a letter
+    are rejected.
     """
     ship_package()
     labelled = labelled.select("text", "lang").filter("text is not null and lang is not null")
