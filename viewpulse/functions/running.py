@@ -51,6 +51,25 @@ def quantile_bucket(
     return out.drop("_bounds", "_all")
 
 
+def text_bucket(df: DataFrame, key: str, buckets: int = DEFAULT_BUCKETS, name: str = "_bucket") -> DataFrame:
+    """Add ``name``: the bucket of string ``key`` in the order of whole strings.
+
+    Like :func:`quantile_bucket`, for which strings have no quantiles. The
+    bounds are even steps through a sample: of the keys in each of
+    ``16 * buckets`` hash classes, the one with the smallest second hash. Long
+    common prefixes therefore don't crowd a bucket.
+    """
+    if buckets <= 1:
+        return df.withColumn(name, F.lit(0))
+    picked = df.groupBy(F.pmod(F.xxhash64(key), F.lit(16 * buckets)).alias("_class")).agg(
+        F.min_by(key, F.xxhash64(F.lit(1), key)).alias("_pick")
+    )
+    sample = picked.agg(F.array_sort(F.collect_list("_pick")).alias("_sample"))
+    step = lambda i: F.get(F.col("_sample"), F.floor(i * F.size("_sample") / buckets).cast("int"))
+    bounds = sample.select(F.transform(F.sequence(F.lit(1), F.lit(buckets - 1)), step).alias("_bounds"))
+    return bucket_below(df.join(F.broadcast(bounds)), "_bounds", key, buckets - 1, name).drop("_bounds")
+
+
 def bucket_below(df: DataFrame, bounds: str, key: str, size: int, name: str) -> DataFrame:
     """Add ``name``: how many of the ``size`` sorted ``bounds`` lie below ``key``.
 

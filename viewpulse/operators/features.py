@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
-from viewpulse.functions.running import cumulative_sums, hash_bucket, quantile_bucket
+from viewpulse.functions.running import cumulative_sums, hash_bucket, text_bucket
 
 KEY, DATE = "domain_code", "event_date"
 FUTURE_COLUMNS = [*[f"views_plus_{i}" for i in range(1, 8)], "min_views_future"]
@@ -60,22 +60,15 @@ def calendar_features(df: DataFrame, columns: Sequence[str] = (DATE,)) -> DataFr
     return df.select(*kept, *parts)
 
 
-def _order_key(s: Column) -> Column:
-    """A long that never decreases along binary (code point) string order:
-    the first 7 UTF-8 bytes read as a big-endian number."""
-    head = F.hex(F.substring(F.encode(s, "UTF-8"), 1, 7))
-    return F.conv(F.rpad(head, 14, "0"), 16, 10).cast("long")
-
-
 def code_dictionary(df: DataFrame, column: str = KEY, buckets: int = 64) -> DataFrame:
     """Codes 0..n-1 for the distinct values of ``column`` in sorted order.
 
     Output: ``<column>_original`` and ``code``. Sorting is by code point,
     case-sensitive, without trimming. The rank is a running count inside
-    quantile buckets of a 7-byte prefix key plus bucket offsets.
+    ranges of whole strings plus the counts of the ranges before.
     """
     distinct = df.select(F.col(column).alias("_v")).where(F.col("_v").isNotNull()).distinct()
-    keyed = quantile_bucket(distinct.withColumn("_k", _order_key(F.col("_v"))), [], "_k", buckets)
+    keyed = text_bucket(distinct, "_v", buckets)
     ranked = cumulative_sums(keyed, [], [F.col("_v")], {"_rank": F.lit(1)}, "_bucket")
     return ranked.select(
         F.col("_v").alias(f"{column}_original"), (F.col("_rank") - 1).cast("long").alias("code")

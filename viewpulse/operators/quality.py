@@ -40,23 +40,26 @@ def _reasons() -> dict[str, Column]:
     }
 
 
-def expectation_metrics(parsed: DataFrame) -> DataFrame:
-    """Pass and fail counts of each rule over all parsed rows.
+def rule_counts() -> list[Column]:
+    """Aggregates for :func:`by_rule`: how many rows pass each rule, and all
+    rows. A rule that is false or unknown (NULL) fails."""
+    passed = [F.count_if(F.coalesce(c, F.lit(False))).alias(f"{n}_p") for n, c in _rules().items()]
+    return [*passed, F.count(F.lit(1)).alias("_n")]
 
-    A rule that is false or unknown (NULL) fails. One aggregate computes all
-    eight counts; the result is stacked to one row per rule.
-    """
-    rules = _rules()
-    agg = parsed.agg(
-        *[F.count_if(F.coalesce(c, F.lit(False))).alias(f"{n}_p") for n, c in rules.items()],
-        F.count(F.lit(1)).alias("_n"),
-    )
+
+def by_rule(counts: DataFrame) -> DataFrame:
+    """One row per rule, with what passed and failed, from ``rule_counts``."""
     rows = F.array(*[
         F.struct(F.lit(n).alias("rule"), F.col(f"{n}_p").cast("long").alias("passed"),
                  (F.col("_n") - F.col(f"{n}_p")).cast("long").alias("failed"))
-        for n in rules
+        for n in RULES
     ])
-    return agg.select(F.inline(rows))
+    return counts.select(F.inline(rows))
+
+
+def expectation_metrics(parsed: DataFrame) -> DataFrame:
+    """Pass and fail counts of each rule over all parsed rows, in one aggregate."""
+    return by_rule(parsed.agg(*rule_counts()))
 
 
 def row_count(df: DataFrame) -> DataFrame:

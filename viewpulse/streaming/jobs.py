@@ -9,7 +9,7 @@ log, so no row is written twice.
 * bronze:     landed text files -> append-only ``bronze`` table
 * silver:     bronze -> ``clean`` (partitioned by event date) and, from an
               independent stream of the same bronze, ``quarantine``
-* daily:      clean -> daily totals per batch, summed when read
+* daily:      clean -> daily totals per batch, merged in levels, summed when read
 * merge:      the same, on top of an existing daily table
 """
 
@@ -19,13 +19,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 from pyspark.sql.types import (
     DateType, LongType, StringType, StructField, StructType, TimestampType,
 )
 
-from viewpulse.operators import parsing, quality, timeseries
+from viewpulse.operators import parsing, quality
 from viewpulse.sources.logs import read_log_stream
 from viewpulse.streaming.layout import Layout, exists
+from viewpulse.streaming.totals import SCHEMA as TOTALS_SCHEMA
+from viewpulse.streaming.totals import add_totals, read_totals
 
 BRONZE_SCHEMA = StructType([
     StructField("value", StringType()),
@@ -51,12 +54,23 @@ SCHEMAS = {
 }
 
 KEY, DATE, VALUE = "domain_code", "event_date", "count_views"
+# Spark remembers a query's last 100 batches; this is often enough to see each.
+_POLL_SECONDS = 2
 
 
-def _run(writer, checkpoint: str):
-    """Start with ``availableNow`` and wait; returns the finished query."""
+def _run(writer, checkpoint: str, seen: Callable[[StreamingQueryProgress], None] | None = None):
+    """Start with ``availableNow`` and wait; returns the finished query.
+
+    ``seen`` is called once for each batch that took in rows, soon after it.
+    """
     q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    q.awaitTermination()
+    last, done = -1, False
+    while not done:
+        done = q.awaitTermination(_POLL_SECONDS) if seen else q.awaitTermination() or True
+        for progress in q.recentProgress if seen else ():
+            if progress.batchId > last and progress.numInputRows > 0:
+                seen(progress)
+                last = progress.batchId
     if q.exception() is not None:
         raise RuntimeError(str(q.exception()))
     return q
@@ -90,33 +104,26 @@ def _new_rows(spark: SparkSession, layout: Layout, name: str, max_files_per_trig
 def clean_log_rows(spark: SparkSession, layout: Layout, run_id: str, max_files_per_trigger: int | None = None):
     """Parse new bronze rows and append the clean ones, partitioned by date.
 
-    A stream of its own counts the four rules over all parsed rows.
+    The four rules are counted over all parsed rows in the same pass, and
+    added to the ``expectations`` table once a batch is done. Each batch has a
+    folder of its own there, so one that is repeated counts once. If the whole
+    application is lost within seconds of a batch's end, that batch's counts
+    are missing; its rows are not.
     """
     parsed = parsing.parse_log_lines(_new_rows(spark, layout, "bronze", max_files_per_trigger), run_id)
-    clean = quality.clean_rows(parsed).select(*parsing.PARSED_COLUMNS)
+    clean = quality.clean_rows(parsed.observe("rules", *quality.rule_counts())).select(*parsing.PARSED_COLUMNS)
+    path = layout.folder("expectations")
+
+    def record(progress: StreamingQueryProgress) -> None:
+        counts = spark.createDataFrame([progress.observedMetrics["rules"].asDict()])
+        rows = quality.by_rule(counts).withColumn("run_id", F.lit(run_id))
+        rows.coalesce(1).write.mode("overwrite").parquet(f"{path}/batch_id={progress.batchId}")
+
     writer = (
         clean.writeStream.format("parquet").outputMode("append")
         .partitionBy(DATE).option("path", layout.table("clean"))
     )
-    q = _run(writer, layout.checkpoint("clean"))
-    record_expectations(spark, layout, run_id, max_files_per_trigger)
-    return q
-
-
-def record_expectations(spark: SparkSession, layout: Layout, run_id: str, max_files_per_trigger: int | None = None):
-    """Add the rule counts of new bronze rows to the ``expectations`` table.
-
-    Each micro-batch has a folder of its own, named by its id: a batch that is
-    repeated after a failure writes the same counts in the same place.
-    """
-    path = layout.folder("expectations")
-
-    def record(batch: DataFrame, batch_id: int) -> None:
-        counts = quality.expectation_metrics(batch).withColumn("run_id", F.lit(run_id))
-        counts.coalesce(1).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-
-    parsed = parsing.parse_log_lines(_new_rows(spark, layout, "bronze", max_files_per_trigger), run_id)
-    return _run(parsed.writeStream.foreachBatch(record), layout.checkpoint("expectations"))
+    return _run(writer, layout.checkpoint("clean"), record)
 
 
 def quarantine_log_rows(spark: SparkSession, layout: Layout, run_id: str, max_files_per_trigger: int | None = None):
@@ -128,23 +135,9 @@ def quarantine_log_rows(spark: SparkSession, layout: Layout, run_id: str, max_fi
     return _run(writer, layout.checkpoint("quarantine"))
 
 
-def _add_totals(path: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch sink: the batch's daily totals, in a folder named by its id.
-
-    Nothing that was written before is touched, and a batch that is repeated
-    after a failure writes the same totals in the same place, so views are
-    neither lost nor counted twice.
-    """
-
-    def add(batch: DataFrame, batch_id: int) -> None:
-        timeseries.daily_rollup(batch).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
-
-    return add
-
-
 def _follow_clean(spark: SparkSession, layout: Layout, table: str, max_files_per_trigger: int | None):
     rows = _new_rows(spark, layout, "clean", max_files_per_trigger)
-    return _run(rows.writeStream.foreachBatch(_add_totals(layout.folder(table))), layout.checkpoint(table))
+    return _run(rows.writeStream.foreachBatch(add_totals(layout.folder(table))), layout.checkpoint(table))
 
 
 def streaming_daily_rollup(spark: SparkSession, layout: Layout, max_files_per_trigger: int | None = None):
@@ -176,10 +169,9 @@ def merge_new_daily(spark: SparkSession, layout: Layout, table: str = "daily_mer
 
 def domain_days(spark: SparkSession, path: str) -> DataFrame:
     """Domain, day and views of any table that has them, also an empty one."""
-    schema = StructType([StructField(KEY, StringType()), StructField(DATE, DateType()), StructField(VALUE, LongType())])
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(TOTALS_SCHEMA).parquet(path)
 
 
 def read_daily(spark: SparkSession, path: str) -> DataFrame:
     """Total views per domain and day over all batches written under ``path``."""
-    return timeseries.daily_rollup(domain_days(spark, path))
+    return read_totals(spark, path)

@@ -24,6 +24,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def child_numbers(spark: SparkSession, path: str, prefix: str) -> list[int]:
+    """The numbers N for which ``path`` holds a folder ``<prefix>N``, sorted."""
+    fs, p = _fs(spark, path)
+    names = [st.getPath().getName() for st in fs.listStatus(p)] if fs.exists(p) else []
+    return sorted(int(m.group(1)) for n in names if (m := re.fullmatch(rf"{re.escape(prefix)}(-?\d+)", n)))
+
+
 #: What is made from a table, and starts over with it.
 DEPENDENTS = {
     "bronze": ("clean", "quarantine", "expectations", "bronze_merged"),
@@ -42,16 +49,8 @@ class Layout:
     def _current(self, name: str) -> int:
         if name in self._gen:
             return self._gen[name]
-        fs, p = _fs(self.spark, f"{self.root}/tables")
-        gen = 0
-        if fs.exists(p):
-            pat = re.compile(rf"^{re.escape(name)}\.v(\d+)$")
-            for st in fs.listStatus(p):
-                m = pat.match(st.getPath().getName())
-                if m:
-                    gen = max(gen, int(m.group(1)))
-        self._gen[name] = gen
-        return gen
+        self._gen[name] = max(child_numbers(self.spark, f"{self.root}/tables", f"{name}.v"), default=0)
+        return self._gen[name]
 
     def table(self, name: str) -> str:
         return f"{self.root}/tables/{name}.v{self._current(name)}"
