@@ -6,6 +6,7 @@ import os
 import shutil
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,6 +52,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out once however often it is read."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def text_of(column: str) -> Column:
     """The text of a document, empty where it is NULL."""
     return F.coalesce(F.col(column), F.lit(""))

@@ -14,10 +14,10 @@ longer than it takes to reach ``least_words`` words.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewpulse.llm.common import stored, text_of, unused
+from viewpulse.llm.common import bound, stored, text_of, unused
 from viewpulse.llm.mixing import word_count
 
 
@@ -116,9 +116,15 @@ def drop_repeated_lines(docs: DataFrame, least_words: int = 50) -> DataFrame:
     )
     same = docs["doc_id"].eqNullSafe(gone["doc"]) & (F.xxhash64(text_of("text")) == gone["version"])
     name = unused(docs, "deleted_lines")
-    numbered = F.transform(F.split("text", "\n"), lambda x, i: F.struct(i.alias("i"), x.alias("x")))
-    left = F.filter(numbered, lambda s: ~F.array_contains(name, s["i"]))
+
+    def left(lines: Column) -> Column:
+        """The stretches before, between and after deleted lines."""
+        begin = lambda i: F.coalesce(F.get(F.col(name), i - 1) + 1, F.lit(0))
+        end = lambda i: F.coalesce(F.get(F.col(name), i), F.size(lines))
+        stretch = lambda i: F.slice(lines, begin(i) + 1, end(i) - begin(i))
+        return F.flatten(F.transform(F.sequence(F.lit(0), F.size(name)), stretch))
+
     rows = docs.join(gone, same, "left").drop("doc", "version").withColumnRenamed("deleted", name)
-    return rows.withColumn("text", F.when(F.col(name).isNull(), F.col("text")).otherwise(F.array_join(left["x"], "\n"))).withColumn(
+    return rows.withColumn("text", F.when(F.col(name).isNull(), F.col("text")).otherwise(F.array_join(bound(F.split("text", "\n"), left), "\n"))).withColumn(
         name, F.coalesce(name, F.array().cast("array<int>"))
     )

@@ -17,7 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewpulse.llm.common import stored, text_of
+from viewpulse.llm.common import bound, stored, text_of
 
 #: Kind, pattern, and the shortest match that counts (for an assignment, of its value).
 KINDS = (
@@ -33,6 +33,7 @@ _HINTS = {
 }
 _TOKEN = r"[A-Za-z0-9+/_=-]{24,}"
 _HARD = r"[0-9]"
+_CHUNK = 256
 _SPAN = "array<struct<start: int, end: int, kind: int, value: string>>"
 #: Alphabets of encodings, from the most special one.
 _ENCODINGS = (
@@ -44,11 +45,15 @@ _ENCODINGS = (
 
 def _found(text: Column, pattern: str, group: int, kind: int) -> Column:
     """Spans of all matches from left to right: what lies between matches and
-    the matches themselves add up to each one's place."""
+    the matches themselves add up to each one's place.
+
+    Places are added up in chunks, as an array that grows match by match would
+    be copied each time.
+    """
     gaps = F.split(text, pattern)
     hits = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else hits
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("spans"))
+    rows = F.arrays_zip(F.slice(gaps, F.lit(1), F.size(hits)).alias("gap"), hits.alias("hit"), values.alias("value"))
 
     def add(acc: Column, x: Column) -> Column:
         begin = acc["at"] + F.length(x["gap"])
@@ -56,8 +61,32 @@ def _found(text: Column, pattern: str, group: int, kind: int) -> Column:
         span = F.struct(begin.alias("start"), end.alias("end"), F.lit(kind).alias("kind"), x["value"].alias("value"))
         return F.struct(end.alias("at"), F.concat(acc["spans"], F.array(span)).alias("spans"))
 
-    rows = F.arrays_zip(F.slice(gaps, F.lit(1), F.size(hits)).alias("gap"), hits.alias("hit"), values.alias("value"))
-    return F.aggregate(rows, start, add, lambda acc: acc["spans"])
+    def spans(rows: Column) -> Column:
+        chunk = lambda i: F.slice(rows, i * _CHUNK + 1, F.lit(_CHUNK))
+        length = lambda i: F.aggregate(chunk(i), F.lit(0), lambda n, x: n + F.length(x["gap"]) + F.length(x["hit"]))
+        numbers = F.sequence(F.lit(0), F.floor(F.size(rows) / _CHUNK).cast("int"))
+        starts = F.aggregate(numbers, F.array(F.lit(0)), lambda acc, i: F.concat(acc, F.array(F.element_at(acc, -1) + length(i))))
+        none = F.array().cast(_SPAN).alias("spans")
+        placed = lambda at, i: F.aggregate(chunk(i), F.struct(at.alias("at"), none), add, lambda acc: acc["spans"])
+        return F.flatten(F.transform(F.slice(starts, F.lit(1), F.size(numbers)), placed))
+
+    return bound(rows, spans)
+
+
+def _touches(spans: Column, token: Column) -> Column:
+    """Whether one of ``spans``, sorted and without overlaps, overlaps ``token``.
+
+    Halving steps find how many end before the token; the next one decides.
+    """
+    steps = F.sequence(F.length(F.bin(F.size(spans))) - 1, F.lit(0), F.lit(-1))
+    ends_before = lambda nr: F.get(spans, nr - 1)["end"] <= token["start"]
+
+    def further(passed: Column, bit: Column) -> Column:
+        more = passed + F.pow(F.lit(2), bit).cast("int")
+        return F.when((more <= F.size(spans)) & ends_before(more), more).otherwise(passed)
+
+    passed = F.aggregate(steps, F.lit(0), further)
+    return F.coalesce(F.get(spans, passed)["start"] < token["end"], F.lit(False))
 
 
 def _at_least(length: int) -> Callable[[Column], Column]:
@@ -150,30 +179,32 @@ def secret_spans(docs: DataFrame, level: float = 0.01) -> DataFrame:
     ``KINDS`` alone, and with the tokens (kind ``random``) that only the
     randomness tests find. The number of matches per kind is in ``n_assign``,
     ``n_access`` and ``n_hex``. A NULL or empty text has none. Rows that share
-    an id each get the random tokens of all of them.
+    an id, or have none, are looked at one by one.
     """
     base = stored(
         docs.select(
             F.col("doc_id"),
+            F.monotonically_increasing_id().alias("row"),
             F.array_sort(pattern_spans(text_of("text"))).alias("found"),
             F.when(text_of("text").rlike(_TOKEN), _found(text_of("text"), _TOKEN, 0, len(KINDS))).alias("tokens"),
         ),
         "spans",
     )
-    apart = lambda t: ~F.exists("found", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"]))
-    tokens = base.filter("tokens is not null").select(
-        "doc_id", F.inline(F.filter("tokens", lambda t: t["value"].rlike(_HARD) & t["value"].rlike("[A-Za-z]") & apart(t)))
-    )
+    mixed = lambda t: t["value"].rlike(_HARD) & t["value"].rlike("[A-Za-z]")
+    of_kind = lambda nr: F.filter("found", lambda s: s["kind"] == nr)
+    by_kind = F.array(*[of_kind(nr) for nr in range(len(KINDS))])
+    apart = lambda kinds: F.filter("tokens", lambda t: mixed(t) & ~F.exists(kinds, lambda spans: _touches(spans, t)))
+    tokens = base.filter("tokens is not null").select("row", F.inline(bound(by_kind, apart)))
     more = (
         _random_tokens(tokens, level)
-        .groupBy("doc_id")
-        .agg(F.collect_set(F.struct("start", "end", "kind", "value")).alias("more"))
+        .groupBy("row")
+        .agg(F.collect_list(F.struct("start", "end", "kind", "value")).alias("more"))
     )
-    count = lambda k: F.size(F.filter("found", lambda s: s["kind"] == k)).cast("long")
+    count = lambda k: F.size(of_kind(k)).cast("long")
     every = F.array_sort(F.concat("found", F.coalesce("more", F.array().cast(_SPAN))))
     order = lambda spans: F.array_sort(F.transform(spans, lambda s: F.struct(s["start"], s["kind"], s["end"])))
     named = lambda spans: F.transform(order(spans), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))
-    return base.join(more, "doc_id", "left").select(
+    return base.join(more, "row", "left").select(
         "doc_id",
         *[count(nr).alias(f"n_{kind}") for nr, (kind, _, _) in enumerate(KINDS)],
         _written(named(F.col("found"))).alias("by_pattern"),
