@@ -17,7 +17,7 @@ from viewpulse.operators import parsing, quality, timeseries
 from viewpulse.plans import labelling
 from viewpulse.plans.common import daily_history, keep, log_lines, output_dir
 from viewpulse.sources.logs import bronze_from_lines
-from viewpulse.sources.tables import read_table
+from viewpulse.sources.tables import read_table, replace_table
 
 # Run id stamped by batch backfills unless the caller passes one.
 BACKFILL_RUN_ID = "backfill"
@@ -75,9 +75,8 @@ def daily_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     is replaced under ``out_dir/daily``, partitioned by event date."""
     daily = timeseries.daily_rollup(clean_rows(spark, data_dir))
     path = f"{output_dir(spark, out_dir, 'daily_rollup')}/daily"
-    return keep(spark, daily, path, partition_by=["event_date"]).select(
-        "domain_code", "event_date", "count_views"
-    )
+    version = replace_table(daily, path, partition_by=["event_date"])
+    return spark.read.schema(daily.schema).parquet(version).select("domain_code", "event_date", "count_views")
 
 
 def quality_report(
