@@ -114,3 +114,7 @@ def test_new_days_start_a_new_run(spark, scratch):
 def test_leakage_report(spark, folder, data_root):
     d = os.path.join(data_root, "sf0.001")
     assert_same(modelling.feature_leakage_report(spark, d), modelling.FEATURE_LEAKAGE_REPORT_SQL, d)
+
+
+def test_rows_are_scored_on_several_cores(run):
+    assert len(run.training().inputFiles()) > 1
