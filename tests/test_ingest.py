@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same
 from viewpulse.operators import parsing, quality
 from viewpulse.plans import ingest as ig
+from viewpulse.streaming import jobs
+from viewpulse.streaming.layout import Layout
 
 CASES = [
     (ig.parse_log_lines, ig.PARSE_LOG_LINES_SQL),
@@ -99,3 +101,21 @@ def test_quality_report_json(spark):
     assert body == {"run_id": "run-7", "total_valid_rows": 5,
                     "execution_timestamp": "2025-01-02T03:04:05Z", "table_name": "silver_projectviews_clean"}
     assert rep.run_id == "run-7" and rep.execution_timestamp == datetime(2025, 1, 2, 3, 4, 5)
+
+
+def test_many_landed_files_are_looked_up_in_few_tasks(spark, scratch):
+    files = 40 * spark.sparkContext.defaultParallelism
+    for i in range(files):
+        folder = f"{scratch}/landing/{i}"
+        os.makedirs(folder)
+        with open(f"{folder}/projectviews-20240101-000000", "w") as file:
+            file.write(f"en page {i} 0\n")
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    usual = spark.conf.get(setting)
+    layout = Layout(spark, f"{scratch}/lake")
+    query = jobs.ingest_raw_logs(spark, f"{scratch}/landing", layout)
+    assert jobs.read_streamed(spark, layout, "bronze").count() == files
+    assert spark.conf.get(setting) == usual
+    status = spark.sparkContext.statusTracker()
+    ran = [status.getStageInfo(s) for job in status.getJobIdsForGroup(str(query.runId)) for s in status.getJobInfo(job).stageIds]
+    assert ran and max(stage.numTasks for stage in ran if stage) < files / 4

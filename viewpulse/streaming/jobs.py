@@ -16,6 +16,7 @@ log, so no row is written twice.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,6 +57,27 @@ SCHEMAS = {
 KEY, DATE, VALUE = "domain_code", "event_date", "count_views"
 # Spark remembers a query's last 100 batches; this is often enough to see each.
 _POLL_SECONDS = 2
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
+def _listing_in_few_tasks(job: Callable) -> Callable:
+    """Let a job look up its files in a few tasks per core.
+
+    Spark takes a task per file or folder, up to 10,000, and does so several
+    times per batch, which for small files lasts longer than reading them. The
+    session has its own setting back when the job ends.
+    """
+
+    @wraps(job)
+    def run(spark: SparkSession, *args, **kwargs):
+        usual = spark.conf.get(_LISTING_TASKS)
+        spark.conf.set(_LISTING_TASKS, str(min(int(usual), 4 * spark.sparkContext.defaultParallelism)))
+        try:
+            return job(spark, *args, **kwargs)
+        finally:
+            spark.conf.set(_LISTING_TASKS, usual)
+
+    return run
 
 
 def _run(writer, checkpoint: str, seen: Callable[[StreamingQueryProgress], None] | None = None):
@@ -76,6 +98,7 @@ def _run(writer, checkpoint: str, seen: Callable[[StreamingQueryProgress], None]
     return q
 
 
+@_listing_in_few_tasks
 def ingest_raw_logs(
     spark: SparkSession,
     landing: str,
@@ -101,6 +124,7 @@ def _new_rows(spark: SparkSession, layout: Layout, name: str, max_files_per_trig
     return reader.parquet(layout.folder(name))
 
 
+@_listing_in_few_tasks
 def clean_log_rows(spark: SparkSession, layout: Layout, run_id: str, max_files_per_trigger: int | None = None):
     """Parse new bronze rows and append the clean ones, partitioned by date.
 
@@ -126,6 +150,7 @@ def clean_log_rows(spark: SparkSession, layout: Layout, run_id: str, max_files_p
     return _run(writer, layout.checkpoint("clean"), record)
 
 
+@_listing_in_few_tasks
 def quarantine_log_rows(spark: SparkSession, layout: Layout, run_id: str, max_files_per_trigger: int | None = None):
     """Route failing rows of a second, independent bronze stream to
     ``quarantine`` with their first failing reason."""
@@ -135,6 +160,7 @@ def quarantine_log_rows(spark: SparkSession, layout: Layout, run_id: str, max_fi
     return _run(writer, layout.checkpoint("quarantine"))
 
 
+@_listing_in_few_tasks
 def _follow_clean(spark: SparkSession, layout: Layout, table: str, max_files_per_trigger: int | None):
     rows = _new_rows(spark, layout, "clean", max_files_per_trigger)
     return _run(rows.writeStream.foreachBatch(add_totals(layout.folder(table))), layout.checkpoint(table))
