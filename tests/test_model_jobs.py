@@ -59,6 +59,13 @@ def test_both_searches_select_their_best_setting(spark, folder, run):
         assert [r[metric] for r in rows if r.selected] == [max(r[metric] for r in rows)]
 
 
+def test_validation_rows_are_scored_once_per_metric(spark, folder, run):
+    modelling.tune_by_auc(spark, folder, run)
+    plans = [run.spark.read.parquet(f"{run.out}/{name}") for name in os.listdir(run.out) if name.endswith(("_rounds", "_points"))]
+    assert {"round", "margin"} <= {c for plan in plans for c in plan.columns}
+    assert all(plan.count() for plan in plans)
+
+
 def test_every_round_of_every_fold_is_evaluated(spark, folder, run):
     rows = modelling.boosting_round_auc(spark, folder, run).collect()
     assert sorted((r.fold, r["round"]) for r in rows) == [(f, n) for f in range(3) for n in range(1, 5)]

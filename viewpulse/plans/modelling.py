@@ -177,9 +177,12 @@ class TrainingRun:
         ])
         group = ["setting", "fold"]
         path = f"{self.out}/{'_and_'.join(todo)}"
-        series = keep(self.spark, model.early_stopping(model.round_auc(valid, trees, group), group), f"{path}_auc")
+        # Each of these tables is read several times; without them, each time would score or rank all rows again.
+        every_round = keep(self.spark, model.round_auc(valid, trees, group), f"{path}_rounds")
+        series = keep(self.spark, model.early_stopping(every_round, group), f"{path}_auc")
         best = {(r.setting, r.fold): trees[r.setting, r.fold][: r.best_round] for r in series.where("round = best_round").collect()}
-        curve = scores.curve_of_points(model.last_round_points(valid, best, group), group, score="margin")
+        points = keep(self.spark, model.last_round_points(valid, best, group), f"{path}_points")
+        curve = scores.curve_of_points(points, group, score="margin")
         precision = scores.average_precision(curve, group).withColumn("at", F.lit(True))
         series = series.withColumn("at", F.col("round") == F.col("best_round"))
         stored = keep(self.spark, series.join(precision, [*group, "at"], "left").drop("at"), path)
