@@ -41,6 +41,26 @@ def test_common_ends():
     assert [len(f) for f in alignment.common_ends(array("q"), array("q"))] == [0, 0]
 
 
+def test_common_ends_of_long_stretches():
+    for stretch in (31, 32, 33, 64, 95, 500):
+        a = [*range(1, stretch + 1), stretch + 2, stretch + 5, *range(stretch + 6, 2 * stretch + 6)]
+        b = [*range(1, stretch + 1), stretch + 3, stretch + 4, stretch + 5, *range(stretch + 6, 2 * stretch + 6)]
+        common = [e for e in a if e in set(b)]
+        found = alignment.common_ends(array("q", a), array("q", b))
+        assert [f.tolist() for f in found] == [[e.index(c) + 1 for c in common] for e in (a, b)]
+
+
+def test_pieces_are_encoded_together_as_each_alone(paths):
+    tokens = alignment.ByteTokens(open(paths[0], encoding="utf-8").read(), most_pieces=5)
+    texts = [text or "" for text in TEXTS]
+    for _ in range(2):
+        each = [tokens.tokenizer.encode(f" {text}", add_special_tokens=False).ids for text in texts]
+        assert [ids.tolist() for ids in tokens.encode(texts)] == each
+    tokens.clear()
+    tokens.bytes = [b"?"] * len(tokens.bytes)
+    assert [len(ids) for ids in tokens.encode(["changed text"])] == [0]
+
+
 def _plain(paths, text: str | None) -> tuple | None:
     """Token ids, groups as written, and every pair of overlapping tokens."""
     aligner = alignment.Aligner(open(paths[0], encoding="utf-8").read(), open(paths[1], "rb").read())

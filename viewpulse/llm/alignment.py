@@ -3,8 +3,9 @@
 Both token sequences of a text end at certain byte offsets. Offsets where both
 end cut the text into groups. Where each token of one has its exact partner in
 the other, the two lists of ends agree at a constant shift of the index; such
-stretches are skipped in growing jumps. Where they disagree, the next common
-end is looked up step by step, and the shift changes.
+stretches are followed token by token, and long ones skipped in growing jumps.
+Where they disagree, the next common end is looked up step by step, and the
+shift changes.
 """
 
 from __future__ import annotations
@@ -31,14 +32,15 @@ from viewpulse.llm.common import ship_package, stored
 _BITS = 20  # of a token id in a pair; vocabularies are smaller
 
 
-def common_ends(a: array, b: array) -> tuple[np.ndarray, np.ndarray]:
+def common_ends(a: array, b: array, few: int = 32) -> tuple[np.ndarray, np.ndarray]:
     """How many tokens of each sequence end up to each common end.
 
-    ``a`` and ``b`` are rising byte offsets with the same last one.
+    ``a`` and ``b`` are rising byte offsets with the same last one. Most
+    stretches are short; jumps begin after ``few`` tokens.
     """
     firsts_a, firsts_b, counts = array("q"), array("q"), array("q")
-    i, j, size_a, size_b = 0, 0, len(a), len(b)
-    while i < size_a:
+    i, j, size = 0, 0, len(a)
+    while i < size:
         x, y = a[i], b[j]
         while x != y:
             if x < y:
@@ -51,14 +53,16 @@ def common_ends(a: array, b: array) -> tuple[np.ndarray, np.ndarray]:
         j += 1
         firsts_a.append(i)
         firsts_b.append(j)
-        first = i
-        if i < size_a and j < size_b and a[i] == b[j]:
-            jump = 1
-            while jump:
-                if i + jump <= size_a and a[i : i + jump] == b[j : j + jump]:
-                    i, j, jump = i + jump, j + jump, 2 * jump
-                else:
-                    jump //= 2
+        first, near = i, min(i + few, size)
+        while i < near and a[i] == b[j]:
+            i += 1
+            j += 1
+        jump = few if i == first + few else 0
+        while jump:
+            if i + jump <= size and a[i : i + jump] == b[j : j + jump]:
+                i, j, jump = i + jump, j + jump, 2 * jump
+            else:
+                jump //= 2
         counts.append(i - first + 1)
     counts = np.frombuffer(counts, np.int64) if counts else np.zeros(0, np.int64)
     inside = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
@@ -74,12 +78,14 @@ def _byte_letters() -> dict[str, int]:
 
 
 class ByteTokens(dict):
-    """A byte-level tokenizer of the tokenizers library: piece of text -> ids.
+    """A byte-level tokenizer of the tokenizers library: piece of text -> ids,
+    as the bytes of an array.
 
-    Pieces repeat far more often than texts do, and each is encoded once.
+    Pieces repeat far more often than texts do, and each is encoded once. A
+    piece whose tokens do not give back its bytes has none.
     """
 
-    def __init__(self, spec: str, most_pieces: int = 400_000):
+    def __init__(self, spec: str, most_pieces: int = 500_000):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.encode_special_tokens = True  # Their names in a text are ordinary text.
@@ -91,14 +97,24 @@ class ByteTokens(dict):
             if all(c in letters for c in token):
                 self.bytes[nr] = bytes(letters[c] for c in token)
 
-    def encode(self, texts: Sequence[str]) -> list[list[int]]:
+    def encode(self, texts: Sequence[str]) -> list[np.ndarray]:
         if len(self) > self.most_pieces:
             self.clear()
         split = [self.split(" " + text) for text in texts]
         new = [piece for piece in dict.fromkeys(chain.from_iterable(split)) if piece not in self]
-        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self[piece] = tuple(found.ids)
-        return [list(chain.from_iterable(map(self.__getitem__, pieces))) for pieces in split]
+        if new:
+            self._add(new)
+        return [np.frombuffer(b"".join(map(self.__getitem__, pieces)), np.int32) for pieces in split]
+
+    def _add(self, pieces: list[str]) -> None:
+        """Encode new pieces in one call, which takes less time than a call for each."""
+        found = self.tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
+        ids, tokens = np.array(found.ids, np.int32).tobytes(), list(map(self.bytes.__getitem__, found.ids))
+        counts = np.bincount(np.array(found.word_ids, np.int64), minlength=len(pieces))
+        end = 0
+        for piece, count in zip(pieces, counts.tolist()):
+            start, end = end, end + count
+            self[piece] = ids[4 * start : 4 * end] if b"".join(tokens[start:end]) == piece.encode() else b""
 
 
 class PieceTokens:
@@ -124,18 +140,18 @@ class Aligner:
     def __init__(self, byte_spec: str, piece_model: bytes):
         self.a, self.b = ByteTokens(byte_spec), PieceTokens(piece_model)
         self.sizes = [np.fromiter(map(len, t.bytes), np.int64) for t in (self.a, self.b)]
-        # How ids are written in the digest: with what follows them.
-        self.names = [b"%d%c" % (nr, mark) for t, marks in ((self.a, b",|"), (self.b, b",;")) for nr in range(len(t.bytes)) for mark in marks]
+        # How ids are written in the digest: with what follows them, filled up with zero bytes.
+        self.names = np.array([b"%d%c" % (nr, mark) for t, marks in ((self.a, b",|"), (self.b, b",;")) for nr in range(len(t.bytes)) for mark in marks], "S8").view(np.int64)
 
     def align(self, texts: Sequence[str]) -> "Aligned":
         """Texts that are empty, or that a tokenizer changes, have no tokens."""
-        found = []
-        for tokenizer in (self.a, self.b):
-            found.append(tokenizer.encode(texts))
-        for nr, text in enumerate(texts):
+        found = [[np.array(ids, np.int32) for ids in side.encode(texts)] for side in (self.a, self.b)]
+        none = np.zeros(0, np.int32)
+        for nr, (text, a, b) in enumerate(zip(texts, *found)):
             whole = b" " + text.encode()
-            if not text or any(b"".join(map(t.bytes.__getitem__, ids[nr])) != whole for t, ids in zip((self.a, self.b), found)):
-                found[0][nr] = found[1][nr] = []
+            # Pieces that the first tokenizer changes are missing from its tokens.
+            if not text or self.sizes[0][a].sum() != len(whole) or b"".join(map(self.b.bytes.__getitem__, b.tolist())) != whole:
+                found[0][nr] = found[1][nr] = none
         return Aligned(self, found)
 
 
@@ -147,10 +163,10 @@ class Aligned:
     ``links``: positions of the tokens in each overlapping pair.
     """
 
-    def __init__(self, aligner: Aligner, found: list[list[list[int]]]):
+    def __init__(self, aligner: Aligner, found: list[list[np.ndarray]]):
         self.aligner = aligner
         self.counts = [np.fromiter(map(len, ids), np.int64, len(ids)) for ids in found]
-        self.ids = [np.fromiter(chain.from_iterable(ids), np.int64, n.sum()) for ids, n in zip(found, self.counts)]
+        self.ids = [np.concatenate([np.zeros(0, np.int64), *ids]) for ids in found]
         ends = [np.cumsum(size[ids]) for size, ids in zip(aligner.sizes, self.ids)]
         self.cuts = common_ends(*(array("q", e.tobytes()) for e in ends))
         # A link ends wherever a token of either side does.
@@ -185,9 +201,8 @@ class Aligned:
             order[np.arange(len(ids)) + np.repeat(other, cuts - before)] = first + 2 * ids + last
             first += 2 * len(spec.bytes)
         ends = np.cumsum(self.counts[0] + self.counts[1])
-        name = self.aligner.names.__getitem__
         return [
-            sha256(b"".join(map(name, order[end - n : end].tolist()))[:-1]).hexdigest() if n else ""
+            sha256(self.aligner.names[order[end - n : end]].tobytes().translate(None, b"\0")[:-1]).hexdigest() if n else ""
             for end, n in zip(ends, self.counts[0] + self.counts[1])
         ]
 
