@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 from datetime import datetime
+from glob import glob
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -119,3 +121,17 @@ def test_many_landed_files_are_looked_up_in_few_tasks(spark, scratch):
     status = spark.sparkContext.statusTracker()
     ran = [status.getStageInfo(s) for job in status.getJobIdsForGroup(str(query.runId)) for s in status.getJobInfo(job).stageIds]
     assert ran and max(stage.numTasks for stage in ran if stage) < files / 4
+
+
+def test_streamed_tables_are_compressed_well(spark, scratch):
+    os.makedirs(f"{scratch}/landing")
+    with open(f"{scratch}/landing/projectviews-20240101-000000", "w") as file:
+        file.write("en page 1 0\nEN page 2 0\n")
+    layout = Layout(spark, f"{scratch}/lake")
+    jobs.ingest_raw_logs(spark, f"{scratch}/landing", layout)
+    jobs.clean_log_rows(spark, layout, "r")
+    jobs.quarantine_log_rows(spark, layout, "r")
+    for name in jobs.SCHEMAS:
+        files = [pq.ParquetFile(path) for path in glob(f"{layout.table(name)}/**/*.parquet", recursive=True)]
+        assert sum(file.metadata.num_rows for file in files) == (2 if name == "bronze" else 1)
+        assert {file.metadata.row_group(0).column(0).compression for file in files if file.metadata.num_rows} == {"ZSTD"}

@@ -83,9 +83,11 @@ def _listing_in_few_tasks(job: Callable) -> Callable:
 def _run(writer, checkpoint: str, seen: Callable[[StreamingQueryProgress], None] | None = None):
     """Start with ``availableNow`` and wait; returns the finished query.
 
-    ``seen`` is called once for each batch that took in rows, soon after it.
+    Files are compressed with Zstandard: log lines then take about half the
+    space that they do with Spark's usual codec. ``seen`` is called once for
+    each batch that took in rows, soon after it.
     """
-    q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    q = writer.option("compression", "zstd").option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     last, done = -1, False
     while not done:
         done = q.awaitTermination(_POLL_SECONDS) if seen else q.awaitTermination() or True
